@@ -100,7 +100,7 @@ _TIME = (
     "try_strptime(regexp_extract(e.date, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 1) || ' ' || "
     "regexp_extract(e.date, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 2), '%Y-%m-%d %H:%M:%S')"
 )
-_GOOD = "http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'"
+_GOOD = "http_status = 200 AND body IS NOT NULL AND json_valid(body) AND ltrim(body) LIKE '[%'"
 _ELEMENT = '[{"date":"VARCHAR","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE","close":"DOUBLE","volume":"DOUBLE"}]'
 DECODED_ELEMENTS_SQL = f"""SELECT payload_id, CAST(bar_index AS INTEGER) AS bar_index, symbol, requested_at, resample_freq,
        e.date AS date, {_TIME} AS ts, e.open AS open, e.high AS high, e.low AS low, e.close AS close, e.volume AS volume
@@ -123,8 +123,7 @@ REJECT_BAD_PAYLOADS_SQL = """SELECT payload_id, upper(trim(symbol)) AS symbol, h
        CASE WHEN body IS NULL THEN 'no_response' WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
             ELSE 'malformed' END AS reason
 FROM price_payloads
-WHERE NOT (coalesce(http_status = 200 AND body IS NOT NULL AND json_valid(body)
-                    AND json_type(CAST(body AS JSON)) = 'ARRAY', false))"""
+WHERE NOT coalesce(http_status = 200 AND body IS NOT NULL AND json_valid(body) AND ltrim(body) LIKE '[%', false)"""
 FETCH_HEALTH_SQL = f"""SELECT symbol, count(*) AS requests, count(*) FILTER (WHERE good) AS good,
        count(*) - count(*) FILTER (WHERE good) AS rejected, count(*) FILTER (WHERE attempt > 1) AS retries,
        max(requested_at) AS last_requested_at, max(requested_at) FILTER (WHERE good) AS last_good_requested_at

@@ -165,7 +165,7 @@ def close_open_bars(
     progress = bar_query.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
     bound = F.lit(watermark or "1970-01-01T00:00:00.000Z").cast("timestamp")
-    first_open = F.timestamp_add("MICROSECOND", -int(width_minutes) * 60_000_000, _as_wall_clock(bound))
+    first_open = F.timestamp_add("MICROSECOND", F.lit(-int(width_minutes) * 60_000_000), _as_wall_clock(bound))
     start = F.window("ts", f"{width_minutes} minutes").start
     limit = F.timestamp_add("MICROSECOND", F.lit((int(width_minutes) + int(lateness_minutes)) * 60_000_000), start)
     tail = prints.where(F.col("ts") >= first_open).where(F.col("received_at") <= limit)
