@@ -29,7 +29,6 @@ from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _as_instant(ts: Column | str) -> Column:
@@ -43,7 +42,7 @@ def _as_instant(ts: Column | str) -> Column:
 
 def _as_wall_clock(instant: Column) -> Column:
     """Inverse of ``_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def _prints(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
