@@ -29,8 +29,13 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     """Replace the dataset at ``path`` with ``df``.
 
     Callers must not overwrite a path that ``df`` itself reads: Spark deletes
-    the old files before the new ones are computed.
+    the old files before the new ones are computed. A partitioned write
+    first rebalances rows by the partition columns.
     """
+    if partition_by:
+        # Cluster rows by partition so each partition folder gets few files;
+        # adaptive execution splits a partition that is too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -123,7 +128,7 @@ def merge_into_partitioned(
     rewrite = [tuple(r) for r in changed.select(*partition_by).distinct().collect()]
     if not rewrite:
         return []
-    out = merged.where(_partition_filter(rewrite, partition_by))
+    out = merged.where(_partition_filter(rewrite, partition_by)).hint("rebalance", *partition_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
