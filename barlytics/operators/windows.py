@@ -42,18 +42,27 @@ def _with_carry(rows: DataFrame, summary: DataFrame, keys) -> DataFrame:
     return rows.join(summary.repartition(*on), on, "left")
 
 
-def _prefix_sums(bars: DataFrame, keys, value: str, scale: int | None, bucket: str | None) -> DataFrame:
+def _prefix_sums(
+    bars: DataFrame, keys, value: str, scale: int | None, bucket: str | None, lag_of: str | None = None
+) -> DataFrame:
     """Rows plus ``_k`` (1-based position), ``_sum`` and ``_n`` (sum and count of
-    the non-NULL values at or before this time, peers included)."""
+    the non-NULL values at or before this time, peers included) and, with
+    ``lag_of``, ``_prev`` (that column's value on the previous bar).
+
+    The input is read twice (the rows and the per-bucket summary); callers
+    pass a materialized DataFrame when it is expensive to compute.
+    """
     v = bars.withColumn("_v", _exact(value, scale))
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy("ts")
         upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        extra = [F.lag(lag_of).over(w).alias("_prev")] if lag_of else []
         return v.select(
             "*",
             F.row_number().over(w).alias("_k"),
             F.coalesce(F.sum("_v").over(upto), F.lit(0)).alias("_sum"),
             F.count("_v").over(upto).alias("_n"),
+            *extra,
         )
     v = v.withColumn("_bucket", _bucket("ts", bucket))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy("ts")
@@ -63,26 +72,36 @@ def _prefix_sums(bars: DataFrame, keys, value: str, scale: int | None, bucket: s
         F.row_number().over(w_in).alias("_rn"),
         F.sum("_v").over(upto).alias("_bsum"),
         F.count("_v").over(upto).alias("_bn"),
+        *([F.lag(lag_of).over(w_in).alias("_prev_in")] if lag_of else []),
     )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = [F.count(F.lit(1)).alias("_size"), F.sum("_v").alias("_s"), F.count("_v").alias("_c")]
+    if lag_of:
+        per_bucket.append(F.max_by(lag_of, "ts").alias("_last"))
+    series = Window.partitionBy(*keys).orderBy("_bucket")
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         v.groupBy(*keys, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_size"), F.sum("_v").alias("_s"), F.count("_v").alias("_c"))
+        .agg(*per_bucket)
         .select(
             *keys,
             "_bucket",
             F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_k0"),
             F.sum("_s").over(before).alias("_s0"),
             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c0"),
+            *([F.lag("_last").over(series).alias("_carry")] if lag_of else []),
         )
     )
     zero = F.lit(0)
+    prev = (
+        [F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in")).alias("_prev")] if lag_of else []
+    )
     return _with_carry(rows, summary, keys).select(
         *[c for c in bars.columns],
         "_v",
         (F.col("_k0") + F.col("_rn")).alias("_k"),
         (F.coalesce(F.col("_s0"), zero) + F.coalesce(F.col("_bsum"), zero)).alias("_sum"),
         (F.col("_c0") + F.col("_bn")).alias("_n"),
+        *prev,
     )
 
 
@@ -164,17 +183,27 @@ def open_return(
     either value is NULL, or when ``prev`` is 0. A fraction, not a percent;
     the storage order of the rows does not matter.
     """
-    v = F.col(value)
-    if bucket is None:
-        prev = F.lag(value).over(Window.partitionBy(*keys).orderBy("ts"))
-        return bars.select(*bars.columns, F.try_divide(v - prev, prev).alias(out))
-    b = bars.withColumn("_bucket", _bucket("ts", bucket))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy("ts")
-    rows = b.select("*", F.row_number().over(w_in).alias("_rn"), F.lag(value).over(w_in).alias("_prev_in"))
-    summary = (
-        b.groupBy(*keys, "_bucket")
-        .agg(F.max_by(value, "ts").alias("_last"))
-        .select(*keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
+    p = _prefix_sums(bars, keys, value, None, bucket, lag_of=value)
+    v, prev = F.col(value), F.col("_prev")
+    return p.select(*bars.columns, F.try_divide(v - prev, prev).alias(out))
+
+
+def running_mean_and_open_return(
+    bars: DataFrame,
+    keys=("symbol",),
+    mean_of: str = "close",
+    mean_out: str = "moving_average",
+    change_of: str = "open",
+    change_out: str = "open_return",
+    scale: int | None = None,
+    bucket: str | None = MONTH,
+) -> DataFrame:
+    """``running_mean`` and ``open_return`` in one bucketed pass over the series."""
+    p = _prefix_sums(bars, keys, mean_of, scale, bucket, lag_of=change_of)
+    mean = F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
+    v, prev = F.col(change_of), F.col("_prev")
+    return p.select(
+        *bars.columns,
+        F.when(F.col("_n") > 0, mean).alias(mean_out),
+        F.try_divide(v - prev, prev).alias(change_out),
     )
-    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
-    return _with_carry(rows, summary, keys).select(*bars.columns, F.try_divide(v - prev, prev).alias(out))

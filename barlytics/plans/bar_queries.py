@@ -21,7 +21,7 @@ from barlytics.operators.returns import FIRST_BAR, endpoint_closes as endpoints,
 from barlytics.operators.selection import filter_start_date as from_start, filter_symbols, preview_rows as preview, sort_chronological as chronological
 from barlytics.operators.windows import open_return as open_change, running_mean as cumulative_mean, trailing_mean as trailing
 from barlytics.plans.publish import write_landed_partitioned
-from barlytics.plans.workspace import run_folder
+from barlytics.workspace import materialize, run_folder
 from barlytics.sources.bars import canonical_bars, current_bars as latest_versions
 from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
@@ -40,6 +40,11 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(_landed(spark, tables_dir))
 
 
+# The series windows read their input twice (the rows and a per-month carry);
+# their queries checkpoint the current bars first so the de-duplication of
+# landed bars runs once.
+
+
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every landed bar, one row per symbol and bar time."""
     return _current(spark, tables_dir)
@@ -135,18 +140,18 @@ def yearly_return_first_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's cumulative mean close since the symbol's first bar."""
-    bars = _current(spark, tables_dir).select("symbol", "ts", "close")
+    bars = materialize(_current(spark, tables_dir).select("symbol", "ts", "close"))
     return cumulative_mean(bars, scale=EXACT_SCALE)
 
 
 def open_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's fractional change of open from the previous bar."""
-    return open_change(_current(spark, tables_dir).select("symbol", "ts", "open"))
+    return open_change(materialize(_current(spark, tables_dir).select("symbol", "ts", "open")))
 
 
 def trailing_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's mean close over the symbol's last 20 bars."""
-    bars = _current(spark, tables_dir).select("symbol", "ts", "close")
+    bars = materialize(_current(spark, tables_dir).select("symbol", "ts", "close"))
     return trailing(bars, 20, scale=EXACT_SCALE)
 
 

@@ -10,7 +10,7 @@ from barlytics.operators.quality import fetch_health as health
 from barlytics.operators.resample import resample_bars
 from barlytics.operators.returns import yearly_return
 from barlytics.plans import publish
-from barlytics.plans.workspace import run_folder
+from barlytics.workspace import run_folder
 from barlytics.schema import BAR_SCHEMA
 from barlytics.sources.payloads import decode_elements, decode_latest_fetch, infer_element_schema, merge_fetches, rejected_payloads
 from barlytics.sources.tables import read_table

@@ -9,9 +9,9 @@ from barlytics.operators.features import high_volume_ratio
 from barlytics.operators.quality import daily_breadth, lateness_report, split_prints
 from barlytics.operators.resample import DAY, resample_prints
 from barlytics.operators.returns import total_return_from_prints, yearly_return_from_prints
-from barlytics.operators.windows import open_return, running_mean
+from barlytics.operators.windows import open_return, running_mean_and_open_return
 from barlytics.plans import publish
-from barlytics.plans.workspace import run_folder
+from barlytics.workspace import materialize, run_folder
 from barlytics.sources.prints import distinct_prints
 from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
@@ -48,7 +48,7 @@ def resample_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_open_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of the daily open built from prints."""
-    days = resample_prints(_prints(spark, tables_dir), DAY).select("symbol", "ts", "open")
+    days = materialize(resample_prints(_prints(spark, tables_dir), DAY).select("symbol", "ts", "open"))
     return open_return(days)
 
 
@@ -64,11 +64,12 @@ def ticks_total_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """120-minute bars from prints with calendar strings, cumulative mean, open return and high/volume ratio."""
-    bars = resample_prints(_prints(spark, tables_dir), 120).drop("ticks")
-    bars = add_calendar_columns(bars)
-    bars = running_mean(bars, scale=EXACT_SCALE)
-    bars = open_return(bars)
-    return high_volume_ratio(bars)
+    # The bars feed both the per-bar windows and their per-month carry, so
+    # they are built once and checkpointed instead of being rebuilt from
+    # the prints for each branch.
+    bars = materialize(resample_prints(_prints(spark, tables_dir), 120).drop("ticks"))
+    features = running_mean_and_open_return(add_calendar_columns(bars), scale=EXACT_SCALE)
+    return high_volume_ratio(features)
 
 
 def late_tick_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ from barlytics.sources.payloads import (
     reject_reason,
 )
 from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet
+from barlytics.workspace import checkpoint_root, materialize
 
 PARTITIONS = ("year", "month")
 
@@ -126,7 +127,7 @@ def _require_bars(bars: DataFrame, what: str) -> None:
 def _latest_bars(payloads: DataFrame) -> DataFrame:
     """Bars of each symbol's latest good 120-minute fetch, decoded once."""
     elements = decode_latest_fetch(payloads, "120min").where(F.col("ts").isNotNull())
-    return elements.select("symbol", "ts", "date", *PRICE_FIELDS).checkpoint(eager=True)
+    return materialize(elements.select("symbol", "ts", "date", *PRICE_FIELDS))
 
 
 def _publish(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, partition_by=()) -> tuple[DataFrame, DataFrame]:
@@ -186,6 +187,7 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
     ``dataset`` is a per-symbol summary: ``symbol, bar_count,
     total_return_percentage``.
     """
+    checkpoint_root(spark)
     reason = reject_reason()
     snapshot = payloads.select(
         "payload_id",

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from barlytics.plans.payload_queries import MERGED_COLUMNS
 from barlytics.plans.print_queries import DISTINCT_PRINTS_SQL
 from barlytics.plans.publish import read_merged_bars
-from barlytics.plans.workspace import run_folder
+from barlytics.workspace import run_folder
 from barlytics.schema import PRINT_SCHEMA
 from barlytics.sources.tables import read_table
 from barlytics.streaming import payloads as payload_streams

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlytics.workspace import materialize
+
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the dataset at ``path`` with ``df``.
@@ -108,7 +110,7 @@ def merge_into_partitioned(
     """
     cols = [f.name for f in schema.fields]
     values = [c for c in cols if c not in key]
-    updates = updates.select(*cols).checkpoint(eager=True)
+    updates = materialize(updates.select(*cols))
     touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
         return []

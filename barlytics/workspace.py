@@ -44,3 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and continue from there.
+
+    Used where a plan reads the same expensive intermediate twice (Spark
+    would otherwise recompute it for each branch) and to cut long lineages;
+    a checkpoint survives the loss of executors, unlike a cached copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
