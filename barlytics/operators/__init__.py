@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over bars and prints."""

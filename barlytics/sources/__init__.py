@@ -1,0 +1 @@
+"""Reading, validating and decoding inputs; Parquet sinks and merges."""
