@@ -47,19 +47,23 @@ def epoch_micros_ntz(ts: Column | str) -> Column:
 
 
 def order_key(*parts: tuple[Column, int]) -> Column:
-    """Pack ``(value, width)`` parts into one decimal that orders like the tuple.
+    """Pack ``(value, width)`` parts into one number that orders like the tuple.
 
-    The width of the first part only counts toward the 38-digit limit.
+    The width of the first part only counts toward the limit. Keys of up to
+    18 digits are plain longs (cheapest to compute and compare); wider keys
+    are ``decimal(38,0)``, which Spark computes with arbitrary-precision
+    arithmetic but still aggregates in its hash aggregate.
     """
     total = sum(width for _, width in parts)
     if total > 38:
         raise ValueError(f"ordering key needs {total} digits; decimal holds 38")
+    as_long = total <= 18
     key = None
     shift = total
     for value, width in parts:
         shift -= width
-        term = value.cast(KEY_TYPE)
+        term = value.cast("long") if as_long else value.cast(KEY_TYPE)
         if shift:
-            term = term * F.lit(Decimal(10**shift))
+            term = term * (F.lit(10**shift) if as_long else F.lit(Decimal(10**shift)))
         key = term if key is None else key + term
-    return key.cast(KEY_TYPE)
+    return key if as_long else key.cast(KEY_TYPE)
