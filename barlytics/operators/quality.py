@@ -170,3 +170,23 @@ def daily_breadth(prints: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("trade_date")
         .agg(F.count(F.lit(1)).alias("ticks"), F.approx_count_distinct("symbol", rsd).alias("symbols"))
     )
+
+
+def revision_rate(landed: DataFrame) -> DataFrame:
+    """Per symbol and month (``yyyy-MM``): current bars, how many a later fetch revised, and the share.
+
+    Finds vendors that restate history. Both inputs are keyed by ``(symbol,
+    ts)``, so the join shuffles on a fine key and the monthly counts combine
+    map-side.
+    """
+    from barlytics.sources.bars import current_bars
+
+    revised = bar_revisions(landed).select("symbol", "ts").distinct().withColumn("_revised", F.lit(True))
+    current = current_bars(landed).select("symbol", "ts")
+    month = F.substring(F.col("ts").cast("date").cast("string"), 1, 7)
+    counts = (
+        current.join(revised, ["symbol", "ts"], "left")
+        .groupBy("symbol", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("bars"), F.count("_revised").alias("revised_bars"))
+    )
+    return counts.withColumn("revised_share", F.try_divide(F.col("revised_bars"), F.col("bars")))

@@ -15,7 +15,7 @@ from barlytics.operators.calendar import add_calendar_columns, add_trading_date
 from barlytics.operators.features import high_volume_ratio
 from barlytics.operators.planning import incremental_fetch_plan as plan_fetches
 from barlytics.operators.profile import close_quantiles, describe_profile, symbol_profile as profile_symbols, typed_profile
-from barlytics.operators.quality import bar_revisions as revisions, split_landed_bars
+from barlytics.operators.quality import bar_revisions as revisions, revision_rate as revised_share, split_landed_bars
 from barlytics.operators.resample import DAY, resample_bars
 from barlytics.operators.returns import FIRST_BAR, endpoint_closes as endpoints, total_return as total, yearly_return as yearly
 from barlytics.operators.selection import filter_start_date as from_start, filter_symbols, preview_rows as preview, sort_chronological as chronological
@@ -170,6 +170,11 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions(_landed(spark, tables_dir))
 
 
+def revision_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and month, the share of current bars that a later fetch revised."""
+    return revised_share(_landed(spark, tables_dir))
+
+
 def incremental_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each listed instrument, the first date not yet stored."""
     return plan_fetches(read_table(spark, tables_dir, "instruments"), _landed(spark, tables_dir))
@@ -280,3 +285,8 @@ WRITE_BARS_PARTITIONED_SQL = f"""{_NB}
 SELECT symbol, ts, open, high, low, close, volume, fetched_at, strftime(ts, '%Y-%m-%d') AS "Datetime",
        strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day
 FROM nb WHERE ts IS NOT NULL"""
+REVISION_RATE_SQL = f"""WITH cur AS ({CURRENT_BARS_SQL}), rev AS (SELECT DISTINCT symbol, ts FROM ({BAR_REVISIONS_SQL}))
+SELECT c.symbol, strftime(c.ts, '%Y-%m') AS month, count(*) AS bars, count(r.ts) AS revised_bars,
+       count(r.ts) / count(*) AS revised_share
+FROM cur c LEFT JOIN rev r ON c.symbol = r.symbol AND c.ts = r.ts
+GROUP BY c.symbol, strftime(c.ts, '%Y-%m')"""
