@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.bpe import decode, encode
@@ -55,9 +55,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials found in every document: how many of each plain kind, and where all findings are."""
     found = _read(spark, tables_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
     plain = ("assign", "access", "hex")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda f, kind=kind: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in plain],
+        *map(number, plain),
         F.sha2(span_list(F.filter("found", lambda f: f["kind"].isin(*plain))).cast("binary"), 256).alias("base_sha256"),
         span_list(F.col("found")).alias("spans"),
     )
