@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlytics.llm.words import Texts, hashes, slices
+from barlytics.llm.words import Texts, hashes, slices, spread
 
 NEVER = np.int64(1 << 40)
 KEPT_WORDS = 1_000_000
@@ -195,12 +195,6 @@ class Bpe:
         return [raw[a:b].decode("utf-8", errors="replace") for a, b in zip(bounds, bounds[1:])]
 
 
-def spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of all elements of the given ranges, one range after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 @lru_cache(maxsize=4)
 def load(path: str) -> Bpe:
     """The vocabulary, read once per Python process."""

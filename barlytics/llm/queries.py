@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.bpe import decode, encode
+from barlytics.llm.decontamination import find_items
 from barlytics.llm.html_text import extract_text
+from barlytics.llm.near_duplicates import near_duplicate_groups
 from barlytics.llm.quality import is_good, score_quality
+from barlytics.llm.recurring_lines import drop_recurring_lines
 from barlytics.llm.secret_scan import find_secrets, span_list
 from barlytics.llm.sharding import jump_hash, number_rows
 
@@ -70,3 +73,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return _read(spark, tables_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-identical documents that every document belongs to; one of each group is kept."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"), width=4)
+
+
+def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that recur across documents, and how many went."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_recurring_lines(docs, dropped="n_dropped")
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    found = find_items(F.col("text"), _read(spark, tables_dir, "benchmark"))
+    docs = _read(spark, tables_dir, "documents").select("doc_id", F.explode(found).alias("match"))
+    return docs.select("doc_id", F.col("match.item").alias("item_id"), "match.first_word", "match.similarity")
