@@ -11,6 +11,7 @@ from barlytics.llm.html_text import extract_text
 from barlytics.llm.near_duplicates import near_duplicate_groups
 from barlytics.llm.quality import is_good, score_quality
 from barlytics.llm.recurring_lines import drop_recurring_lines
+from barlytics.llm.repeated_passages import remove_repeated
 from barlytics.llm.secret_scan import find_secrets, span_list
 from barlytics.llm.sharding import jump_hash, number_rows
 
@@ -91,3 +92,9 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_items(F.col("text"), _read(spark, tables_dir, "benchmark"))
     docs = _read(spark, tables_dir, "documents").select("doc_id", F.explode(found).alias("match"))
     return docs.select("doc_id", F.col("match.item").alias("item_id"), "match.first_word", "match.similarity")
+
+
+def passages_seen_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one has already, with a digest of what remains."""
+    removed = remove_repeated(_read(spark, tables_dir, "documents"))
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
