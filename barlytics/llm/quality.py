@@ -128,15 +128,17 @@ def estimate_weights(votes: np.ndarray, counts: np.ndarray, prior_share: float =
 
     ``votes`` has a row per distinct pattern and ``counts`` its number of
     texts. Returns the log odds of a good text before any vote, and per rule
-    the log odds that a good vote and a bad vote add. Each rule starts as 80 %
-    accurate on either kind of text; that belief counts as ``prior_share`` of
-    the corpus, so results depend on shares and not on corpus size.
+    the log odds that a good vote and a bad vote add. A rule looks for one kind
+    of fault, so at first it is taken to pass 95 % of good texts and to see 40 %
+    of bad ones; that belief counts as ``prior_share`` of the corpus, so results
+    depend on shares and not on corpus size.
     """
     if not len(counts) or not counts.sum():
         return 0.0, np.zeros((votes.shape[1], 2))
     share = counts / counts.sum()
     good, bad = votes == 1, votes == -1
-    right = np.full((2, votes.shape[1]), 0.8)
+    belief = np.array([[0.95], [0.4]])
+    right = np.repeat(belief, votes.shape[1], axis=1)
     base = 0.8
     for _ in range(rounds):
         odds = np.stack([np.log(right[0] / (1 - right[1])), np.log((1 - right[0]) / right[1])], axis=1)
@@ -144,12 +146,13 @@ def estimate_weights(votes: np.ndarray, counts: np.ndarray, prior_share: float =
         p = 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
         new = np.stack(
             [
-                ((share * p) @ good + 0.8 * prior_share) / ((share * p) @ (good | bad) + prior_share),
-                ((share * (1 - p)) @ bad + 0.8 * prior_share) / ((share * (1 - p)) @ (good | bad) + prior_share),
+                ((share * p) @ good + belief[0] * prior_share) / ((share * p) @ (good | bad) + prior_share),
+                ((share * (1 - p)) @ bad + belief[1] * prior_share) / ((share * (1 - p)) @ (good | bad) + prior_share),
             ]
         )
         # A rule is never believed to be worse than a guess, which would turn its votes around.
-        new = np.clip(new, 0.5, 0.999)
+        new[0] = np.clip(new[0], 0.5, 0.999)
+        new[1] = np.clip(new[1], 1 - new[0], 0.999)
         base = float(np.clip((share @ p + 0.8 * prior_share) / (1 + prior_share), 0.01, 0.99))
         done = np.abs(new - right).max() < 1e-9
         right = new
