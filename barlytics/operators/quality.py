@@ -172,21 +172,16 @@ def daily_breadth(prints: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def revision_rate(landed: DataFrame) -> DataFrame:
-    """Per symbol and month (``yyyy-MM``): current bars, how many a later fetch revised, and the share.
+def revision_rate(bars: DataFrame) -> DataFrame:
+    """Per symbol and month (``yyyy-MM``): bars, how many a later fetch revised, and the share.
 
-    Finds vendors that restate history. Both inputs are keyed by ``(symbol,
-    ts)``, so the join shuffles on a fine key and the monthly counts combine
-    map-side.
+    Finds vendors that restate history. ``bars`` are canonical bars of all
+    fetches. Each fetch counts with one version of a bar, the greatest by its
+    values; a bar is revised if fetches differ.
     """
-    from barlytics.sources.bars import current_bars
-
-    revised = bar_revisions(landed).select("symbol", "ts").distinct().withColumn("_revised", F.lit(True))
-    current = current_bars(landed).select("symbol", "ts")
+    version = F.struct(*PRICE_FIELDS)
+    per_fetch = bars.where(F.col("ts").isNotNull()).groupBy("symbol", "ts", "fetched_at").agg(F.max(version).alias("_version"))
+    per_bar = per_fetch.groupBy("symbol", "ts").agg((F.min("_version") < F.max("_version")).alias("_revised"))
     month = F.substring(F.col("ts").cast("date").cast("string"), 1, 7)
-    counts = (
-        current.join(revised, ["symbol", "ts"], "left")
-        .groupBy("symbol", month.alias("month"))
-        .agg(F.count(F.lit(1)).alias("bars"), F.count("_revised").alias("revised_bars"))
-    )
+    counts = per_bar.groupBy("symbol", month.alias("month")).agg(F.count(F.lit(1)).alias("bars"), F.count_if("_revised").alias("revised_bars"))
     return counts.withColumn("revised_share", F.try_divide(F.col("revised_bars"), F.col("bars")))

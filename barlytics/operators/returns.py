@@ -8,7 +8,9 @@ instrument is reduced inside every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.keys import (
@@ -160,3 +162,23 @@ def total_return_from_prints(
         F.max_by("price", "_last_key").alias("_last"),
     )
     return ends.select(*keys, percent_change("_last", "_first").alias(out))
+
+
+def deepest_falls(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Per series the lowest percentage change of close from the highest close so far.
+
+    ``peak_ts`` and ``trough_ts`` are the earliest bars with that peak and that
+    fall; a series that never fell has 0. Closes that are null or not positive
+    are left out. The calendar bounds the bars of one series, so each is one
+    plain window.
+    """
+    so_far = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct("close", (-epoch_micros_ntz("ts")).alias("early"), "ts")).over(so_far)
+    falls = bars.where("close > 0").select(*keys, "ts", "close", peak.alias("peak")).withColumn("fall", percent_change("close", "peak.close"))
+    lowest = F.min(F.struct("fall", "ts", F.col("peak.ts").alias("peak_ts")))
+    return falls.groupBy(*keys).agg(lowest.alias("low")).select(
+        *keys,
+        F.col("low.fall").alias("max_drawdown_percentage"),
+        F.col("low.peak_ts").alias("peak_ts"),
+        F.col("low.ts").alias("trough_ts"),
+    )

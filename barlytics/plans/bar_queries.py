@@ -20,6 +20,7 @@ from barlytics.operators.resample import DAY, resample_bars
 from barlytics.operators.returns import FIRST_BAR, endpoint_closes as endpoints, total_return as total, yearly_return as yearly
 from barlytics.operators.selection import filter_start_date as from_start, filter_symbols, preview_rows as preview, sort_chronological as chronological
 from barlytics.operators.windows import open_return as open_change, running_mean as cumulative_mean, trailing_mean as trailing
+from barlytics.operators.returns import deepest_falls
 from barlytics.plans.publish import write_landed_partitioned
 from barlytics.workspace import materialize, run_folder
 from barlytics.sources.bars import canonical_bars, current_bars as latest_versions
@@ -172,7 +173,12 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and month, the share of current bars that a later fetch revised."""
-    return revised_share(_landed(spark, tables_dir))
+    return revised_share(canonical_bars(_landed(spark, tables_dir)))
+
+
+def drawdown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's deepest percentage fall of close from an earlier peak, and when both were."""
+    return deepest_falls(_current(spark, tables_dir))
 
 
 def incremental_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +291,18 @@ WRITE_BARS_PARTITIONED_SQL = f"""{_NB}
 SELECT symbol, ts, open, high, low, close, volume, fetched_at, strftime(ts, '%Y-%m-%d') AS "Datetime",
        strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day
 FROM nb WHERE ts IS NOT NULL"""
-REVISION_RATE_SQL = f"""WITH cur AS ({CURRENT_BARS_SQL}), rev AS (SELECT DISTINCT symbol, ts FROM ({BAR_REVISIONS_SQL}))
-SELECT c.symbol, strftime(c.ts, '%Y-%m') AS month, count(*) AS bars, count(r.ts) AS revised_bars,
-       count(r.ts) / count(*) AS revised_share
-FROM cur c LEFT JOIN rev r ON c.symbol = r.symbol AND c.ts = r.ts
-GROUP BY c.symbol, strftime(c.ts, '%Y-%m')"""
+REVISION_RATE_SQL = f"""{_NB}, versions AS (
+  SELECT symbol, ts, coalesce(open, -1) AS o, coalesce(high, -1) AS h, coalesce(low, -1) AS l, coalesce(close, -1) AS c,
+         coalesce(volume, -1) AS v, row_number() OVER (PARTITION BY symbol, ts, fetched_at ORDER BY o DESC, h DESC, l DESC, c DESC, v DESC) AS rn
+  FROM nb WHERE ts IS NOT NULL),
+bar AS (SELECT symbol, ts, count(DISTINCT (o, h, l, c, v)) > 1 AS revised FROM versions WHERE rn = 1 GROUP BY symbol, ts)
+SELECT symbol, strftime(ts, '%Y-%m') AS month, count(*) AS bars, count(*) FILTER (revised) AS revised_bars,
+       count(*) FILTER (revised) / count(*) AS revised_share
+FROM bar GROUP BY symbol, strftime(ts, '%Y-%m')"""
+DRAWDOWN_REPORT_SQL = f"""WITH cur AS (SELECT symbol, ts, close FROM ({CURRENT_BARS_SQL}) WHERE close > 0),
+peaks AS (SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY ts) AS peak FROM cur),
+troughs AS (SELECT *, (close - peak) / peak * 100 AS fall FROM peaks),
+lowest AS (SELECT symbol, min(fall) AS fall, arg_min(peak, (fall, ts)) AS peak, arg_min(ts, (fall, ts)) AS trough_ts FROM troughs GROUP BY symbol)
+SELECT l.symbol, l.fall AS max_drawdown_percentage, min(c.ts) AS peak_ts, l.trough_ts
+FROM lowest l JOIN cur c ON c.symbol = l.symbol AND c.close = l.peak AND c.ts <= l.trough_ts
+GROUP BY l.symbol, l.fall, l.trough_ts"""

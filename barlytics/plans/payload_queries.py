@@ -13,6 +13,7 @@ from barlytics.plans import publish
 from barlytics.workspace import run_folder
 from barlytics.schema import BAR_SCHEMA
 from barlytics.sources.payloads import decode_elements, decode_latest_fetch, infer_element_schema, merge_fetches, rejected_payloads
+from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
 
 MERGED_COLUMNS = [*BAR_SCHEMA.names, "payload_id", "requested_at"]
@@ -28,8 +29,10 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses that cannot be decoded into bars, with the reason."""
-    return rejected_payloads(_payloads(spark, tables_dir))
+    """Responses that cannot be decoded into bars, with the reason, as written to the rejects."""
+    path = f"{run_folder(spark, 'reject_bad_payloads')}/rejects"
+    overwrite_parquet(rejected_payloads(_payloads(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ from barlytics.sources.payloads import (
     latest_payload_ids,
     merge_fetches,
     reject_reason,
+    rejected_payloads,
 )
 from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet
 from barlytics.workspace import checkpoint_root, materialize
@@ -112,11 +113,8 @@ def merge_order() -> Column:
 
 
 def _write_rejects(payloads: DataFrame, path: str) -> DataFrame:
-    rejects = payloads.select(
-        "payload_id", F.upper(F.trim("symbol")).alias("symbol"), "http_status", reject_reason().alias("reason")
-    ).where(F.col("reason").isNotNull())
-    overwrite_parquet(rejects, path)
-    return rejects.sparkSession.read.schema(REJECT_SCHEMA).parquet(path)
+    overwrite_parquet(rejected_payloads(payloads), path)
+    return payloads.sparkSession.read.schema(REJECT_SCHEMA).parquet(path)
 
 
 def _require_bars(bars: DataFrame, what: str) -> None:
@@ -133,31 +131,33 @@ def _latest_bars(payloads: DataFrame) -> DataFrame:
 def _publish(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, partition_by=()) -> tuple[DataFrame, DataFrame]:
     overwrite_parquet(df.select(*[f.name for f in schema.fields]), path, partition_by)
     back = read_parquet(spark, path, schema)
-    return back, back.orderBy(*schema.names[:2]).limit(20)
+    overwrite_parquet(back.orderBy(*schema.names[:2]).limit(20), f"{path}_preview")
+    return back, read_parquet(spark, f"{path}_preview", schema)
 
 
 def publish_bars(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
     """Publish each symbol's latest 120-minute fetch as bars with calendar columns.
 
-    ``out`` receives ``bars/`` (replaced on every run), ``rejects/`` and
-    ``profile/``. Repeated elements of a response stay.
+    ``out`` receives ``bars/`` (replaced on every run), ``bars_preview/`` (its
+    first 20 rows), ``rejects/`` and ``profile/``; nothing is written if no bar
+    decodes. Repeated elements of a response stay.
     """
-    rejects = _write_rejects(payloads, f"{out}/rejects")
     bars = _latest_bars(payloads)
+    _require_bars(bars, "bar dataset")
+    rejects = _write_rejects(payloads, f"{out}/rejects")
     profile = typed_profile(bars)
     overwrite_parquet(profile, f"{out}/profile")
-    _require_bars(bars, "bar dataset")
     dataset, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", PUBLISHED_BAR_SCHEMA)
     return Published(dataset, f"{out}/bars", preview, profile, rejects)
 
 
 def publish_yearly_return(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
     """Publish calendar-year returns (column ``YTD``) of each symbol's latest fetch."""
-    rejects = _write_rejects(payloads, f"{out}/rejects")
     bars = _latest_bars(payloads)
+    _require_bars(bars, "yearly dataset")
+    rejects = _write_rejects(payloads, f"{out}/rejects")
     profile = typed_profile(bars)
     overwrite_parquet(profile, f"{out}/profile")
-    _require_bars(bars, "yearly dataset")
     yearly = yearly_return(bars, out="YTD")
     dataset, preview = _publish(spark, yearly, f"{out}/yearly", YEARLY_SCHEMA)
     return Published(dataset, f"{out}/yearly", preview, profile, rejects)
@@ -165,11 +165,11 @@ def publish_yearly_return(spark: SparkSession, payloads: DataFrame, out: str) ->
 
 def publish_total_return(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
     """Publish the whole-history return of each symbol's latest fetch."""
-    rejects = _write_rejects(payloads, f"{out}/rejects")
     bars = _latest_bars(payloads)
+    _require_bars(bars, "total-return dataset")
+    rejects = _write_rejects(payloads, f"{out}/rejects")
     profile = typed_profile(bars)
     overwrite_parquet(profile, f"{out}/profile")
-    _require_bars(bars, "total-return dataset")
     dataset, preview = _publish(spark, total_return(bars), f"{out}/total_return", TOTAL_SCHEMA)
     return Published(dataset, f"{out}/total_return", preview, profile, rejects)
 
@@ -201,7 +201,6 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
     rejects = snapshot.where(F.col("_reason").isNotNull()).select(
         "payload_id", F.upper(F.trim("symbol")).alias("symbol"), "http_status", F.col("_reason").alias("reason")
     )
-    overwrite_parquet(rejects, f"{out}/rejects")
     good = snapshot.where(F.col("body").isNotNull())
     winners = latest_payload_ids(good, "120min").select("payload_id")
     bars = (
@@ -210,9 +209,10 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
         .select("symbol", "ts", "date", *PRICE_FIELDS)
         .checkpoint(eager=True)
     )
+    _require_bars(bars, "bar, yearly and total-return datasets")
+    overwrite_parquet(rejects, f"{out}/rejects")
     profile = typed_profile(bars)
     overwrite_parquet(profile, f"{out}/profile")
-    _require_bars(bars, "bar, yearly and total-return datasets")
     bars_ds, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", PUBLISHED_BAR_SCHEMA)
     yearly_ds, _ = _publish(spark, yearly_return(bars, out="YTD"), f"{out}/yearly", YEARLY_SCHEMA)
     total_ds, _ = _publish(spark, total_return(bars), f"{out}/total_return", TOTAL_SCHEMA)

@@ -43,6 +43,7 @@ STREAM_BAR_SCHEMA = T.StructType(
         T.StructField("ticks", T.LongType()),
     ]
 )
+LATE_PRINT_SCHEMA = T.StructType([*PRINT_SCHEMA.fields, T.StructField("bar_ts", T.TimestampNTZType())])
 LANDED_PRINT_SCHEMA = T.StructType([*PRINT_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
 
 
@@ -113,6 +114,13 @@ def stream_resample_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return emitted.unionByName(closed.join(emitted, ["symbol", "ts"], "left_anti"))
 
 
+def stream_late_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints that came too late for their bar, as the run that builds the bars set them aside."""
+    run = run_folder(spark, "stream_late_prints")
+    _run(*print_streams.bar_stream(spark, _source(tables_dir, "ticks"), run, f"{run}/checkpoint"))
+    return spark.read.schema(LATE_PRINT_SCHEMA).parquet(f"{run}/late")
+
+
 def stream_yearly_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly returns as the streaming job last published them."""
     run = run_folder(spark, "stream_yearly_return")
@@ -128,4 +136,6 @@ STREAM_RESAMPLE_TICKS_SQL = """SELECT symbol, time_bucket(INTERVAL 120 MINUTE, t
 FROM (SELECT DISTINCT tick_id, symbol, ts, price, size FROM ticks
       WHERE price > 0 AND received_at <= time_bucket(INTERVAL 120 MINUTE, ts) + INTERVAL 130 MINUTE)
 GROUP BY symbol, time_bucket(INTERVAL 120 MINUTE, ts)"""
+STREAM_LATE_PRINTS_SQL = f"""SELECT *, time_bucket(INTERVAL 120 MINUTE, ts) AS bar_ts FROM ({DISTINCT_PRINTS_SQL})
+WHERE price > 0 AND received_at > time_bucket(INTERVAL 120 MINUTE, ts) + INTERVAL 130 MINUTE"""
 STREAM_TICKS_TO_DATASET_SQL = f"SELECT *, CAST(ts AS DATE) AS trade_date FROM ({DISTINCT_PRINTS_SQL})"

@@ -26,13 +26,14 @@ MALFORMED = "malformed"
 
 
 def _is_complete_array(body: Column) -> Column:
-    # json_array_length is NULL for objects, HTML and truncated arrays, but
-    # tolerates text after a closing bracket; the bracket checks reject that.
-    stripped = F.trim(body)
-    return (
-        F.json_array_length(body).isNotNull()
-        & stripped.startswith(F.lit("["))
-        & stripped.endswith(F.lit("]"))
+    # Spark's JSON functions stop reading after the first value. Inside an outer
+    # array the body must be a single element, and inside an outer object nothing
+    # but the closing brace may follow it.
+    return F.coalesce(
+        body.rlike(r"^\s*\[")
+        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull(),
+        F.lit(False),
     )
 
 

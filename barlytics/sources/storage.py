@@ -102,34 +102,32 @@ def merge_into_partitioned(
     partition overwrite; the others keep their files untouched. Merging the
     same updates twice changes nothing. Returns the rewritten partitions.
 
-    The updates and the merged rows are checkpointed (to the session's
-    checkpoint directory), so each is computed once and the write never
-    reads the files it replaces. The set of touched partitions is collected
+    The merged rows are checkpointed (to the session's checkpoint directory),
+    so the write never reads the files it replaces; the updates are too, if
+    there is a stored dataset to look them up in. The set of touched partitions is collected
     to the driver; it is bounded by the partitioning (months of history),
     not by the data volume.
     """
     cols = [f.name for f in schema.fields]
     values = [c for c in cols if c not in key]
-    updates = materialize(updates.select(*cols))
-    touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
-    if not touched:
-        return []
+    rows = updates.select(*cols, F.lit(0).alias("_stored"))
     stored = try_read_parquet(spark, path, schema)
-    combined = updates
     if stored is not None:
-        stored = stored.where(_partition_filter(touched, partition_by)).select(*cols)
-        combined = updates.unionByName(stored)
-    merged = (
-        combined.withColumn("_order", order)
+        rows = materialize(rows)
+        touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+        if not touched:
+            return []
+        rows = rows.unionByName(stored.where(_partition_filter(touched, partition_by)).select(*cols, F.lit(1).alias("_stored")))
+    # Between equal versions the stored one wins, so a repeated merge finds nothing new.
+    merged = materialize(
+        rows.withColumn("_order", F.struct(order.alias("order"), F.col("_stored").alias("stored")))
         .groupBy(*key)
-        .agg(*[F.max_by(c, "_order").alias(c) for c in values])
-        .select(*cols)
-        .checkpoint(eager=True)
+        .agg(*[F.max_by(c, "_order").alias(c) for c in (*values, "_stored")])
     )
-    changed = merged if stored is None else merged.subtract(stored)
-    rewrite = [tuple(r) for r in changed.select(*partition_by).distinct().collect()]
+    rewrite = [tuple(r) for r in merged.where("_stored = 0").select(*partition_by).distinct().collect()]
     if not rewrite:
         return []
+    merged = merged.select(*cols)
     out = merged.where(_partition_filter(rewrite, partition_by)).hint("rebalance", *partition_by)
     (
         out.write.mode("overwrite")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.functions.keys import epoch_micros_ntz
 from barlytics.functions.time import calendar_strings
-from barlytics.operators.resample import print_order, resample_prints
+from barlytics.operators.resample import bucket_start, print_order, resample_prints
 from barlytics.operators.returns import last_print_of_first_bucket_key
 from barlytics.functions.numbers import percent_change
 from barlytics.functions.time import MICROS_PER_DAY
@@ -95,16 +95,18 @@ def bar_stream(
 
     A print counts for its bar only if it was received at most
     ``lateness_minutes`` after the bar's end; later prints go to
-    ``out/late`` instead. Bars are emitted once, in append mode, when the
-    event-time watermark (newest trade time minus ``lateness_minutes``)
-    passes the end of the bar; they land in ``out/bars``. Replays are dropped
-    within the watermark (copies share their trade time). Returns the bar
-    query and the late-print query.
+    ``out/late`` instead, with their bar's start as ``bar_ts``. Bars are
+    emitted once, in append mode, and land in ``out/bars``. The watermark stays
+    a bar's width plus the allowed lateness behind the newest trade time: a
+    print that counts can be that much older than one that came before it.
+    Replays are dropped within the watermark (copies share their trade time).
+    Returns the bar query and the late-print query.
     """
     prints = _prints(spark, source, max_files_per_trigger).where(usable_price())
-    width_micros = int(width_minutes) * 60_000_000
-    limit = F.timestamp_add("MICROSECOND", F.lit(width_micros + int(lateness_minutes) * 60_000_000), F.window("ts", f"{width_minutes} minutes").start)
-    flagged = prints.withColumn("_counted", F.col("received_at") <= limit)
+    open_minutes = int(width_minutes) + int(lateness_minutes)
+    flagged = prints.withColumn("bar_ts", bucket_start("ts", width_minutes)).withColumn(
+        "_counted", F.col("received_at") <= F.timestamp_add("MICROSECOND", F.lit(open_minutes * 60_000_000), F.col("bar_ts"))
+    )
 
     late = flagged.where(~F.col("_counted")).drop("_counted").dropDuplicates(["tick_id"])
     late_query = (
@@ -119,7 +121,7 @@ def bar_stream(
     counted = (
         flagged.where(F.col("_counted"))
         .withColumn("_event", _as_instant("ts"))
-        .withWatermark("_event", f"{int(lateness_minutes)} minutes")
+        .withWatermark("_event", f"{60 * open_minutes + 1} seconds")
         .dropDuplicates(["tick_id", "_event"])
     )
     bars = (

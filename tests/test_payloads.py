@@ -1,7 +1,7 @@
 import datetime as dt
 
 from barlytics.schema import PAYLOAD_SCHEMA
-from barlytics.sources.payloads import decode_elements, infer_element_schema, merge_fetches, rejected_payloads
+from barlytics.sources.payloads import is_good_payload, decode_elements, infer_element_schema, merge_fetches, rejected_payloads
 
 T0 = dt.datetime(2024, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -66,3 +66,20 @@ def test_infer_schema_types(spark):
         "n": ("string", 0),
         "s": ("string", 1),
     }
+
+
+def test_only_one_whole_array_is_a_good_body(spark):
+    # Made-up response bodies.
+    bodies = {
+        "[]": True,
+        '\n [{"date": "2024-01-02", "close": 1}] \r\n': True,
+        "[1][2]": False,
+        "[1] x]": False,
+        "[1, 2": False,
+        '{"detail": "no"}': False,
+        "<html>[]</html>": False,
+        "": False,
+        "[1], [2]": False,
+    }
+    rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, http_status int")
+    assert {r["body"]: r["good"] for r in rows.select("body", is_good_payload().alias("good")).collect()} == bodies

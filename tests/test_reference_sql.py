@@ -34,6 +34,8 @@ CASES = {
     "bar_revisions": (bq.bar_revisions, bq.BAR_REVISIONS_SQL),
     "incremental_fetch_plan": (bq.incremental_fetch_plan, bq.INCREMENTAL_FETCH_PLAN_SQL),
     "revision_rate": (bq.revision_rate, bq.REVISION_RATE_SQL),
+    "drawdown_report": (bq.drawdown_report, bq.DRAWDOWN_REPORT_SQL),
+    "stream_late_prints": (sq.stream_late_prints, sq.STREAM_LATE_PRINTS_SQL),
     "write_bars_partitioned": (bq.write_bars_partitioned, bq.WRITE_BARS_PARTITIONED_SQL),
     "decode_payloads": (pq.decode_payloads, pq.DECODE_PAYLOADS_SQL),
     "reject_bad_payloads": (pq.reject_bad_payloads, pq.REJECT_BAD_PAYLOADS_SQL),

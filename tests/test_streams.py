@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from compare import differences, rows
@@ -7,7 +8,8 @@ from barlytics.plans.publish import read_merged_bars
 from barlytics.sources.payloads import merge_fetches
 from barlytics.sources.tables import read_table
 from barlytics.streaming.payloads import merge_payload_stream, read_rejects
-from barlytics.streaming.prints import dedupe_print_stream
+from barlytics.schema import PRINT_SCHEMA
+from barlytics.streaming.prints import bar_stream, close_open_bars, dedupe_print_stream
 
 
 def test_payload_ingest_resumes_without_loss_or_repeats(spark, data_root, scratch):
@@ -38,3 +40,26 @@ def test_print_dedupe_stream_emits_replays_once(spark, data_root, scratch):
     dedupe_print_stream(spark, os.path.join(landing, "*"), out, ck).awaitTermination()
     landed = spark.read.parquet(out)
     assert landed.count() == prints.select("tick_id").distinct().count()
+
+
+def test_every_print_is_in_a_bar_or_set_aside(spark, scratch):
+    # Made-up prints, one file per batch in order of arrival; the job stops after two files and resumes.
+    times = [("10:05", "10:05"), ("10:10", "11:05"), ("11:00", "11:00"), ("11:59", "12:10"), ("10:20", "12:11"), ("15:00", "15:00"), ("19:00", "19:00")]
+    times.sort(key=lambda t: t[1])
+    day, source, run = dt.date(2024, 1, 2), os.path.join(scratch, "prints"), os.path.join(scratch, "run")
+
+    def at(clock):
+        return dt.datetime.combine(day, dt.time.fromisoformat(clock))
+
+    for k, (traded, received) in enumerate(times):
+        row = (k, "AAA", at(traded), 10.0 + k, 1, None, [], at(received))
+        spark.createDataFrame([row], PRINT_SCHEMA).coalesce(1).write.parquet(f"{source}/{k}")
+        if k in (1, len(times) - 1):
+            queries = bar_stream(spark, f"{source}/*", run, f"{run}/checkpoint", max_files_per_trigger=1)
+            for query in queries:
+                query.awaitTermination()
+    emitted = spark.read.parquet(f"{run}/bars")
+    closed = close_open_bars(spark, spark.read.schema(PRINT_SCHEMA).parquet(f"{source}/*"), queries[0], run).join(emitted, ["symbol", "ts"], "left_anti")
+    counts = {r["ts"].hour: r["ticks"] for r in emitted.unionByName(closed).collect()}
+    assert counts == {10: 4, 14: 1, 18: 1}
+    assert [r["tick_id"] for r in spark.read.parquet(f"{run}/late").collect()] == [times.index(("10:20", "12:11"))]
