@@ -119,7 +119,8 @@ def second_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFr
 
     A member similar to X shares at least ``missing`` of X's extra shingles.
     Of those that X shares with anyone, it so has one of the ``n - missing + 1``
-    rarest. Only these bring members together.
+    rarest. Only these bring members together, and a pair counts only if the
+    shingles that both have beyond the pivot are enough.
     """
     least = compared.groupBy("pivot").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     need = F.ceil(percent * (F.col("size") + F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))) / (100 + percent)) - F.col("common")
@@ -127,12 +128,15 @@ def second_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFr
     extra = rows.select("pivot", "id", "of", "size", "missing", F.explode("extra").alias("shingle"))
     shared = extra.groupBy("pivot", "shingle").count().where("count > 1")
     own = Window.partitionBy("pivot", "id")
-    ranked = extra.join(shared, ["pivot", "shingle"]).withColumn("n", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("count", "shingle")))
+    ranked = extra.join(shared, ["pivot", "shingle"]).withColumn("n", F.count("*").over(own)).withColumn("beyond", F.collect_list("shingle").over(own)).withColumn("place", F.row_number().over(own.orderBy("count", "shingle")))
     met = ranked.where(F.col("place") <= F.col("n") - F.greatest("missing", F.lit(1)) + 1)
     groups = met.groupBy("pivot", "shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("pivot", "shingle")
     met = materialize(met.join(groups, ["pivot", "shingle"]))
-    a, b = (met.select("pivot", "shingle", F.col("id").alias(x), F.col("of").alias(f"of_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
-    sharing = a.join(b, ["pivot", "shingle"]).where(f"a < b AND of_a <> of_b AND 100 * size_a >= {percent} * size_b AND 100 * size_b >= {percent} * size_a")
+    a, b = (met.select("pivot", "shingle", F.col("id").alias(x), F.col("of").alias(f"of_{x}"), F.col("size").alias(f"size_{x}"), F.col("missing").alias(f"missing_{x}"), F.col("beyond").alias(f"beyond_{x}")) for x in "ab")
+    sharing = a.join(b, ["pivot", "shingle"]).where(
+        f"a < b AND of_a <> of_b AND 100 * size_a >= {percent} * size_b AND 100 * size_b >= {percent} * size_a"
+        " AND size(array_intersect(beyond_a, beyond_b)) >= greatest(missing_a, missing_b)"
+    )
     return sharing.select("a", "b").distinct()
 
 
