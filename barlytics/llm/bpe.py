@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from barlytics.llm.words import Texts, hashes, slices, spread
 
 NEVER = np.int64(1 << 40)
-KEPT_WORDS = 1_000_000
-SLICE_IDS = 1_000_000
+KEPT_WORDS = 400_000
+SLICE_IDS = 400_000
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # Endings that stay with an apostrophe, by their length.
 SHORT_ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}
