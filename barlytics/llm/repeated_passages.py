@@ -2,12 +2,17 @@
 
 Suffixes of all texts are compared by their first LENGTH bytes: a passage is
 repeated if the same bytes begin a suffix of a document with a smaller id.
-Sorting every suffix would move the corpus fifty times over, so two steps
-narrow them down without losing any. Each LENGTH-byte string is represented by
-the smallest hash among its short substrings, a value it has wherever it
-stands; suffixes whose value occurs in one document only are unique. The rest
-are partitioned by a hash of their first LENGTH bytes and each bucket is
-sorted by document.
+Sorting every suffix would move the corpus fifty times over, so three steps
+settle most of them without losing any.
+
+1. Each LENGTH-byte string is represented by the smallest hash among its short
+   substrings, a value it has wherever it stands. Suffixes whose value occurs
+   in one document only are unique.
+2. Neighbouring suffixes with one value form a run. A run whose bytes an
+   earlier document has as a run too is repeated as a whole.
+3. Of the runs left, those that share their value with a run of another
+   document are compared suffix by suffix. The first document that has a string
+   never loses its run in step 2, so no repetition is missed.
 """
 
 from __future__ import annotations
@@ -17,83 +22,124 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.words import Texts, hashes, slices
+from barlytics.llm.words import Texts, hashes, prefix_sums, slices, spread
 
 LENGTH = 50
-SUBSTRING = 28
+SUBSTRING = 20
+RUNS_TYPE = "array<struct<value:bigint,start:int,size:int,code:bigint>>"
+SUFFIXES_TYPE = "array<struct<start:int,code:bigint>>"
+REMOVED_TYPE = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
-def _suffixes(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rolling sums, and for every suffix of at least LENGTH bytes its start and its representative value."""
+def _runs(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rolling sums, and start, size and value of every run of suffixes of at least LENGTH bytes."""
     rolling, n = part.rolling(), len(part.data)
     if n < LENGTH:
-        return rolling, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        none = np.zeros(0, dtype=np.int64)
+        return rolling, none, none, none.view(np.uint64)
     at = np.arange(n - SUBSTRING + 1)
     lowest, reach, width = hashes(rolling, at, at + SUBSTRING), 1, LENGTH - SUBSTRING + 1
     while reach < width:
         step = min(reach, width - reach)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         reach += step
-    room = np.ones(n, dtype=bool)
-    for end in part.bounds[1:].tolist():
-        room[max(0, end - LENGTH + 1) : end] = False
-    starts = np.flatnonzero(room)
-    return rolling, starts, lowest[starts]
-
-
-def _lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), type=pa.int32()), pa.array(values, type=kind))
+    # The suffixes of a text that are long enough, and where a run begins among them.
+    first, last = part.bounds[:-1], part.bounds[1:] - LENGTH
+    long = last >= first
+    change = np.zeros(len(lowest) + 1, dtype=np.int64)
+    change[first[long]] += 1
+    change[last[long] + 1] -= 1
+    room = np.cumsum(change)[:-1] > 0
+    new = np.append(True, lowest[1:] != lowest[:-1])
+    new[first[long]] = True
+    new[1:] |= room[1:] != room[:-1]
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(lowest)))
+    inside = room[starts]
+    return rolling, starts[inside], sizes[inside], lowest[starts[inside]]
 
 
 def _joined(parts: list[np.ndarray], dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=dtype)
 
 
+def _lists(values: pa.Array, counts: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(prefix_sums(np.array(counts, dtype=np.int64)), type=pa.int32()), values)
+
+
 def _values(texts: pa.Array) -> pa.Array:
     """The distinct representative values of each text."""
     found, counts = [], []
     for part in slices(texts):
-        _, starts, values = _suffixes(part)
+        _, starts, _, values = _runs(part)
         bounds = np.searchsorted(starts, part.bounds)
         own = [np.unique(values[a:b]) for a, b in zip(bounds, bounds[1:])]
         found += own
         counts += map(len, own)
-    return _lists(_joined(found, np.uint64).view(np.int64), np.array(counts, dtype=np.int64), pa.int64())
+    return _lists(pa.array(_joined(found, np.uint64).view(np.int64)), counts)
 
 
-def _candidates(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """Start and hash of each suffix whose value is among the text's ``shared`` ones."""
-    places, codes, counts = [], [], []
+def _shared_runs(texts: pa.Array, shared: pa.Array) -> pa.Array:
+    """Each text's runs whose value is among its ``shared`` ones, with a hash of all their bytes."""
+    columns, counts = [[], [], [], []], []
     for part in slices(texts):
-        rolling, starts, values = _suffixes(part)
+        rolling, starts, sizes, values = _runs(part)
         bounds = np.searchsorted(starts, part.bounds)
         for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
             among = shared[part.first + k].values
-            hit = starts[a:b][np.isin(values[a:b], np.asarray(among).view(np.uint64))] if among is not None and len(among) else starts[:0]
-            places.append(hit - part.bounds[k])
-            codes.append(hashes(rolling, hit, hit + LENGTH))
+            hit = a + np.flatnonzero(np.isin(values[a:b], np.asarray(among).view(np.uint64))) if among is not None and len(among) else np.zeros(0, dtype=np.int64)
+            codes = hashes(rolling, starts[hit], starts[hit] + sizes[hit] + LENGTH - 1)
+            for column, own in zip(columns, (values[hit].view(np.int64), starts[hit] - part.bounds[k], sizes[hit], codes.view(np.int64))):
+                column.append(own)
             counts.append(len(hit))
-    pairs = pa.StructArray.from_arrays([pa.array(_joined(places, np.int64), type=pa.int32()), pa.array(_joined(codes, np.uint64).view(np.int64))], names=["start", "code"])
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), type=pa.int32()), pairs)
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
+    return _lists(pa.StructArray.from_arrays([pa.array(_joined(c, np.int64), type=kind) for c, kind in zip(columns, kinds)], names=["value", "start", "size", "code"]), counts)
+
+
+def _ranges(runs: pa.ListScalar, is_open: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of the runs that are settled as repeated, or of those still open."""
+    if runs.values is None:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    chosen = np.asarray(runs.values.field("open").to_numpy(zero_copy_only=False), dtype=bool) == is_open
+    return tuple(np.asarray(runs.values.field(name), dtype=np.int64)[chosen] for name in ("start", "size"))
 
 
-def _removed(texts: pa.Array, starts: pa.Array) -> pa.Array:
+def _open_suffixes(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Start and hash of each suffix in the open runs."""
+    places, codes, counts = [], [], []
+    for part in slices(texts):
+        rolling = part.rolling()
+        for k in range(len(part)):
+            at = spread(*_ranges(runs[part.first + k], True))
+            places.append(at)
+            codes.append(hashes(rolling, at + part.bounds[k], at + part.bounds[k] + LENGTH))
+            counts.append(len(at))
+    return _lists(pa.StructArray.from_arrays([pa.array(_joined(places, np.int64), type=pa.int32()), pa.array(_joined(codes, np.uint64).view(np.int64))], names=["start", "code"]), counts)
+
+
+def _removed(texts: pa.Array, runs: pa.Array, suffixes: pa.Array) -> pa.Array:
     rows = []
-    for text, own in zip(texts, starts):
-        data, at = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8), np.asarray(own.values if own.is_valid else [], dtype=np.int64)
+    for text, whole, single in zip(texts, runs, suffixes):
+        data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
+        starts, sizes = _ranges(whole, False)
+        at = np.asarray(single.values if single.is_valid else [], dtype=np.int64)
         change = np.zeros(len(data) + 1, dtype=np.int64)
-        np.add.at(change, at, 1)
-        np.add.at(change, at + LENGTH, -1)
+        np.add.at(change, np.concatenate([starts, at]), 1)
+        np.add.at(change, np.concatenate([starts + sizes - 1, at]) + LENGTH, -1)
         gone = np.cumsum(change)[:-1] > 0
         spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(len(gone) and gone[0])
         rows.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": int(spans), "kept": data[~gone].tobytes()})
     return pa.array(rows, type=pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def _in_others(rows: DataFrame, code: str) -> DataFrame:
-    """``rows`` with the smallest and largest id among those of the same ``code``."""
-    same = Window.partitionBy(code)
-    return rows.withColumn("first", F.min("id").over(same)).withColumn("last", F.max("id").over(same))
+def _settle(runs: DataFrame) -> DataFrame:
+    """Runs that an earlier document has too, and as ``open`` those whose suffixes must be compared singly."""
+    same_bytes, same_value = Window.partitionBy("value", "code"), Window.partitionBy("value")
+    # Both windows work on this one partitioning.
+    judged = runs.repartition("value").withColumn("open", F.min("id").over(same_bytes) == F.col("id"))
+    own = F.when(F.col("open"), F.col("id"))
+    among = judged.withColumn("low", F.min(own).over(same_value)).withColumn("high", F.max(own).over(same_value))
+    return among.where("NOT open OR low < high").select("id", "start", "size", "open")
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -104,10 +150,21 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     is left of others. Null texts count as empty; rows without an id stay
     whole. Other columns are ignored.
     """
+
+    def per_text(function, kind: str, *columns: str):
+        # Spark repeats a deterministic function for every column that uses its result.
+        return F.arrow_udf(function, kind).asNondeterministic()(*columns)
+
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    values = texts.where("id IS NOT NULL").select("id", F.explode(F.arrow_udf(_values, "array<bigint>")("text")).alias("value"))
-    shared = _in_others(values, "value").where("first < last").groupBy("id").agg(F.collect_list("value").alias("shared"))
-    candidates = texts.join(shared, "id").select("id", F.explode(F.arrow_udf(_candidates, "array<struct<start:int,code:bigint>>")("text", "shared")).alias("s"))
-    repeated = _in_others(candidates.select("id", "s.start", "s.code"), "code").where("first < id").groupBy("id").agg(F.collect_list("start").alias("starts"))
-    removed = F.arrow_udf(_removed, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")("text", "starts")
-    return texts.join(repeated, "id", "left").select(F.col("id").alias(key), removed.alias("r")).select(key, "r.*")
+    values = texts.where("id IS NOT NULL").select("id", per_text(_values, "array<bigint>", "text").alias("values")).select("id", F.explode("values").alias("value"))
+    same = Window.partitionBy("value")
+    in_others = values.withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).where("low < high")
+    shared = in_others.groupBy("id").agg(F.collect_list("value").alias("shared"))
+    # All joins are left joins on the same columns, so the texts are shuffled once.
+    runs = texts.join(shared, "id", "left").select("id", per_text(_shared_runs, RUNS_TYPE, "text", "shared").alias("runs")).select("id", F.inline("runs"))
+    settled = _settle(runs).groupBy("id").agg(F.collect_list(F.struct("start", "size", "open")).alias("runs"))
+    with_runs = texts.join(settled, "id", "left")
+    suffixes = with_runs.select("id", per_text(_open_suffixes, SUFFIXES_TYPE, "text", "runs").alias("suffixes")).select("id", F.inline("suffixes"))
+    repeated = suffixes.withColumn("low", F.min("id").over(Window.partitionBy("code"))).where("low < id").groupBy("id").agg(F.collect_list("start").alias("suffixes"))
+    removed = per_text(_removed, REMOVED_TYPE, "text", "runs", "suffixes")
+    return with_runs.join(repeated, "id", "left").select(F.col("id").alias(key), removed.alias("r")).select(key, "r.*")
