@@ -2,8 +2,9 @@
 
 Suffixes of all texts are compared by their first LENGTH bytes: a passage is
 repeated if the same bytes begin a suffix of a document with a smaller id.
-Sorting every suffix would move the corpus fifty times over, so three steps
-settle most of them without losing any.
+Sorting every suffix would move the corpus fifty times over, so most are
+settled in larger units, without losing any. A text that equals an earlier one
+goes as a whole. The others take three steps.
 
 1. Each LENGTH-byte string is represented by the smallest hash among its short
    substrings, a value it has wherever it stands. Suffixes whose value occurs
@@ -11,7 +12,7 @@ settle most of them without losing any.
 2. Neighbouring suffixes with one value form a run. A run whose bytes an
    earlier document has as a run too is repeated as a whole.
 3. Of the runs left, those that share their value with a run of another
-   document are compared suffix by suffix. The first document that has a string
+   document are sent to where that value is compared, suffix by suffix. The first document that has a string
    never loses its run in step 2, so no repetition is missed.
 """
 
@@ -26,7 +27,10 @@ from barlytics.llm.words import Texts, hashes, prefix_sums, slices, spread
 
 LENGTH = 50
 SUBSTRING = 20
-RUNS_TYPE = "array<struct<value:bigint,start:int,size:int,code:bigint>>"
+# Bits kept of a representative value. Values that agree by chance only cost a comparison.
+VALUE_BITS = np.uint64((1 << 48) - 1)
+RUNS_TYPE = "array<struct<value:bigint,code:bigint,start:int,size:int>>"
+PASSAGES_TYPE = "array<struct<value:bigint,start:int,passage:binary>>"
 SUFFIXES_TYPE = "array<struct<start:int,code:bigint>>"
 REMOVED_TYPE = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
@@ -56,7 +60,7 @@ def _runs(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts = np.flatnonzero(new)
     sizes = np.diff(np.append(starts, len(lowest)))
     inside = room[starts]
-    return rolling, starts[inside], sizes[inside], lowest[starts[inside]]
+    return rolling, starts[inside], sizes[inside], lowest[starts[inside]] & VALUE_BITS
 
 
 def _joined(parts: list[np.ndarray], dtype) -> np.ndarray:
@@ -89,39 +93,57 @@ def _shared_runs(texts: pa.Array, shared: pa.Array) -> pa.Array:
             among = shared[part.first + k].values
             hit = a + np.flatnonzero(np.isin(values[a:b], np.asarray(among).view(np.uint64))) if among is not None and len(among) else np.zeros(0, dtype=np.int64)
             codes = hashes(rolling, starts[hit], starts[hit] + sizes[hit] + LENGTH - 1)
-            for column, own in zip(columns, (values[hit].view(np.int64), starts[hit] - part.bounds[k], sizes[hit], codes.view(np.int64))):
+            for column, own in zip(columns, (values[hit].view(np.int64), codes.view(np.int64), starts[hit] - part.bounds[k], sizes[hit])):
                 column.append(own)
             counts.append(len(hit))
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
-    return _lists(pa.StructArray.from_arrays([pa.array(_joined(c, np.int64), type=kind) for c, kind in zip(columns, kinds)], names=["value", "start", "size", "code"]), counts)
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    return _lists(pa.StructArray.from_arrays([pa.array(_joined(c, np.int64), type=kind) for c, kind in zip(columns, kinds)], names=["value", "code", "start", "size"]), counts)
 
 
-def _ranges(runs: pa.ListScalar, is_open: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the runs that are settled as repeated, or of those still open."""
+def _chosen(runs: pa.ListScalar, is_open: bool, *names: str) -> list[np.ndarray]:
+    """Fields of the runs that are settled as repeated, or of those still open."""
     if runs.values is None:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    chosen = np.asarray(runs.values.field("open").to_numpy(zero_copy_only=False), dtype=bool) == is_open
-    return tuple(np.asarray(runs.values.field(name), dtype=np.int64)[chosen] for name in ("start", "size"))
+        return [np.zeros(0, dtype=np.int64) for _ in names]
+    chosen = runs.values.field("open").to_numpy(zero_copy_only=False) == is_open
+    return [np.asarray(runs.values.field(name), dtype=np.int64)[chosen] for name in names]
 
 
-def _open_suffixes(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """Start and hash of each suffix in the open runs."""
-    places, codes, counts = [], [], []
+def _open_passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Value, start and bytes of each open run."""
+    columns, passages, counts = [[], [], []], [], []
     for part in slices(texts):
-        rolling = part.rolling()
         for k in range(len(part)):
-            at = spread(*_ranges(runs[part.first + k], True))
-            places.append(at)
-            codes.append(hashes(rolling, at + part.bounds[k], at + part.bounds[k] + LENGTH))
-            counts.append(len(at))
+            values, starts, sizes = _chosen(runs[part.first + k], True, "value", "start", "size")
+            lengths = sizes + LENGTH - 1
+            for column, own in zip(columns, (values, starts, lengths)):
+                column.append(own)
+            passages.append(part.data[spread(starts + part.bounds[k], lengths)])
+            counts.append(len(starts))
+    values, starts, lengths = (_joined(c, np.int64) for c in columns)
+    ends = pa.array(prefix_sums(lengths), type=pa.int32())
+    binary = pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends.buffers()[1], pa.py_buffer(_joined(passages, np.uint8))])
+    return _lists(pa.StructArray.from_arrays([pa.array(values), pa.array(starts, type=pa.int32()), binary], names=["value", "start", "passage"]), counts)
+
+
+def _suffixes(starts: pa.Array, passages: pa.Array) -> pa.Array:
+    """Start and hash of each suffix in passages that begin at ``starts``."""
+    places, codes, counts, begins = [], [], [], np.asarray(starts, dtype=np.int64)
+    for part in slices(passages):
+        sizes = np.diff(part.bounds) - LENGTH + 1
+        at = spread(part.bounds[:-1], sizes)
+        places.append(at + np.repeat(begins[part.first : part.first + len(part)] - part.bounds[:-1], sizes))
+        codes.append(hashes(part.rolling(), at, at + LENGTH))
+        counts += sizes.tolist()
     return _lists(pa.StructArray.from_arrays([pa.array(_joined(places, np.int64), type=pa.int32()), pa.array(_joined(codes, np.uint64).view(np.int64))], names=["start", "code"]), counts)
 
 
-def _removed(texts: pa.Array, runs: pa.Array, suffixes: pa.Array) -> pa.Array:
+def _removed(texts: pa.Array, copies: pa.Array, runs: pa.Array, suffixes: pa.Array) -> pa.Array:
     rows = []
-    for text, whole, single in zip(texts, runs, suffixes):
+    for text, copy, whole, single in zip(texts, copies, runs, suffixes):
         data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
-        starts, sizes = _ranges(whole, False)
+        starts, sizes = _chosen(whole, False, "start", "size")
+        if copy.as_py() and len(data) >= LENGTH:
+            starts, sizes = np.array([0]), np.array([len(data) - LENGTH + 1])
         at = np.asarray(single.values if single.is_valid else [], dtype=np.int64)
         change = np.zeros(len(data) + 1, dtype=np.int64)
         np.add.at(change, np.concatenate([starts, at]), 1)
@@ -139,7 +161,7 @@ def _settle(runs: DataFrame) -> DataFrame:
     judged = runs.repartition("value").withColumn("open", F.min("id").over(same_bytes) == F.col("id"))
     own = F.when(F.col("open"), F.col("id"))
     among = judged.withColumn("low", F.min(own).over(same_value)).withColumn("high", F.max(own).over(same_value))
-    return among.where("NOT open OR low < high").select("id", "start", "size", "open")
+    return among.where("NOT open OR low < high").select("id", F.when(F.col("open"), F.col("value")).otherwise(0).alias("value"), "start", "size", "open")
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,15 +178,19 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return F.arrow_udf(function, kind).asNondeterministic()(*columns)
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    values = texts.where("id IS NOT NULL").select("id", per_text(_values, "array<bigint>", "text").alias("values")).select("id", F.explode("values").alias("value"))
+    originals = texts.where("id IS NOT NULL").groupBy(F.md5("text")).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("original")).distinct()
+    # Everything is joined to the texts by id from the left, so that Spark shuffles them once.
+    texts = texts.join(originals, "id", "left").withColumn("copy", F.col("id").isNotNull() & F.col("original").isNull())
+    own = F.when(F.col("original"), F.col("text"))
+    values = texts.select("id", per_text(_values, "array<bigint>", own).alias("values")).select("id", F.explode("values").alias("value"))
     same = Window.partitionBy("value")
     in_others = values.withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).where("low < high")
     shared = in_others.groupBy("id").agg(F.collect_list("value").alias("shared"))
-    # All joins are left joins on the same columns, so the texts are shuffled once.
-    runs = texts.join(shared, "id", "left").select("id", per_text(_shared_runs, RUNS_TYPE, "text", "shared").alias("runs")).select("id", F.inline("runs"))
-    settled = _settle(runs).groupBy("id").agg(F.collect_list(F.struct("start", "size", "open")).alias("runs"))
+    runs = texts.join(shared, "id", "left").select("id", per_text(_shared_runs, RUNS_TYPE, own, "shared").alias("runs")).select("id", F.inline("runs"))
+    settled = _settle(runs).groupBy("id").agg(F.collect_list(F.struct("value", "start", "size", "open")).alias("runs"))
     with_runs = texts.join(settled, "id", "left")
-    suffixes = with_runs.select("id", per_text(_open_suffixes, SUFFIXES_TYPE, "text", "runs").alias("suffixes")).select("id", F.inline("suffixes"))
-    repeated = suffixes.withColumn("low", F.min("id").over(Window.partitionBy("code"))).where("low < id").groupBy("id").agg(F.collect_list("start").alias("suffixes"))
-    removed = per_text(_removed, REMOVED_TYPE, "text", "runs", "suffixes")
+    passages = with_runs.select("id", per_text(_open_passages, PASSAGES_TYPE, own, "runs").alias("passages")).select("id", F.inline("passages"))
+    suffixes = passages.repartition("value").select("id", "value", per_text(_suffixes, SUFFIXES_TYPE, "start", "passage").alias("suffixes")).select("id", "value", F.inline("suffixes"))
+    repeated = suffixes.withColumn("low", F.min("id").over(Window.partitionBy("value", "code"))).where("low < id").groupBy("id").agg(F.collect_list("start").alias("suffixes"))
+    removed = per_text(_removed, REMOVED_TYPE, "text", "copy", "runs", "suffixes")
     return with_runs.join(repeated, "id", "left").select(F.col("id").alias(key), removed.alias("r")).select(key, "r.*")
