@@ -31,7 +31,6 @@ SUBSTRING = 20
 VALUE_BITS = np.uint64((1 << 48) - 1)
 RUNS_TYPE = "array<struct<value:bigint,code:bigint,start:int,size:int>>"
 PASSAGES_TYPE = "array<struct<value:bigint,start:int,passage:binary>>"
-SUFFIXES_TYPE = "array<struct<start:int,code:bigint>>"
 REMOVED_TYPE = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
@@ -125,18 +124,6 @@ def _open_passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return _lists(pa.StructArray.from_arrays([pa.array(values), pa.array(starts, type=pa.int32()), binary], names=["value", "start", "passage"]), counts)
 
 
-def _suffixes(starts: pa.Array, passages: pa.Array) -> pa.Array:
-    """Start and hash of each suffix in passages that begin at ``starts``."""
-    places, codes, counts, begins = [], [], [], np.asarray(starts, dtype=np.int64)
-    for part in slices(passages):
-        sizes = np.diff(part.bounds) - LENGTH + 1
-        at = spread(part.bounds[:-1], sizes)
-        places.append(at + np.repeat(begins[part.first : part.first + len(part)] - part.bounds[:-1], sizes))
-        codes.append(hashes(part.rolling(), at, at + LENGTH))
-        counts += sizes.tolist()
-    return _lists(pa.StructArray.from_arrays([pa.array(_joined(places, np.int64), type=pa.int32()), pa.array(_joined(codes, np.uint64).view(np.int64))], names=["start", "code"]), counts)
-
-
 def _removed(texts: pa.Array, copies: pa.Array, runs: pa.Array, suffixes: pa.Array) -> pa.Array:
     rows = []
     for text, copy, whole, single in zip(texts, copies, runs, suffixes):
@@ -190,7 +177,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     settled = _settle(runs).groupBy("id").agg(F.collect_list(F.struct("value", "start", "size", "open")).alias("runs"))
     with_runs = texts.join(settled, "id", "left")
     passages = with_runs.select("id", per_text(_open_passages, PASSAGES_TYPE, own, "runs").alias("passages")).select("id", F.inline("passages"))
-    suffixes = passages.repartition("value").select("id", "value", per_text(_suffixes, SUFFIXES_TYPE, "start", "passage").alias("suffixes")).select("id", "value", F.inline("suffixes"))
+    # Built-in functions keep the partitioning by value, which a Python function would hide from the window.
+    places = passages.repartition("value").withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)))
+    suffixes = places.select("id", "value", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(F.substring("passage", F.col("at") + 1, LENGTH)).alias("code"))
     repeated = suffixes.withColumn("low", F.min("id").over(Window.partitionBy("value", "code"))).where("low < id").groupBy("id").agg(F.collect_list("start").alias("suffixes"))
     removed = per_text(_removed, REMOVED_TYPE, "text", "copy", "runs", "suffixes")
     return with_runs.join(repeated, "id", "left").select(F.col("id").alias(key), removed.alias("r")).select(key, "r.*")
