@@ -127,7 +127,7 @@ def test_leaked_items_are_found_and_others_not(spark):
 
 def test_repeated_passages_equal_all_substrings(spark):
     passage, other = prose(1, 15), prose(2, 12)
-    texts = [prose(3, 40) + passage, passage + "é" + prose(4, 30), "x" + other, prose(5, 9) + passage[5:60] + other, passage, *ODD, "x" * 120]
+    texts = [prose(3, 40) + passage, passage + "é" + prose(4, 30), "x" + other, prose(5, 9) + passage[5:60] + other, passage, *ODD, "x" * 120, passage, "one", "ab" * 400, "z" + "ab" * 90]
     rows = sorted(remove_repeated(docs(spark, texts)).collect())
     seen = set()
     for r, text in zip(rows, texts):
