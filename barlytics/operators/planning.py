@@ -1,4 +1,4 @@
-"""Planning the next vendor requests."""
+"""Planning the next vendor requests and finding what the last ones lack."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.sources.bars import canonical_bars
+from barlytics.sources.payloads import decode_elements, latest_payload_ids
+from barlytics.workspace import materialize
 
 DEFAULT_START = "2016-12-31"
 
@@ -35,3 +37,21 @@ def incremental_fetch_plan(instruments: DataFrame, landed: DataFrame, default_st
         "last_bar_ts",
         F.coalesce(F.date_add(F.col("last_bar_ts").cast("date"), 1), F.lit(start).cast("date")).alias("next_start_date"),
     )
+
+
+def coverage_gaps(payloads: DataFrame, resample_freq: str = "120min") -> DataFrame:
+    """Trading days that a symbol's latest fetch lacks although its stored history spans them.
+
+    Publishing replaces a symbol's bars by its latest fetch, so these days would
+    be lost. A trading day is one on which any symbol has a bar. One row per
+    symbol and missing day from its first to its last stored bar; ``stored_bars``
+    counts the bars that earlier fetches have for it.
+    """
+    latest = latest_payload_ids(payloads, resample_freq).select("symbol", F.col("payload_id").alias("latest"))
+    elements = decode_elements(payloads.where(F.col("resample_freq") == resample_freq)).where("ts IS NOT NULL")
+    bars = elements.join(latest, "symbol").groupBy("symbol", "ts").agg(F.bool_or(F.col("payload_id") == F.col("latest")).alias("fetched"))
+    days = materialize(bars.groupBy("symbol", F.col("ts").cast("date").alias("trade_date")).agg(F.count("*").alias("stored_bars"), F.bool_or("fetched").alias("fetched")))
+    spanned = days.groupBy("symbol").agg(F.explode(F.sequence(F.min("trade_date"), F.max("trade_date"))).alias("trade_date"))
+    expected = spanned.join(days.select("trade_date").distinct(), "trade_date", "left_semi")
+    missing = expected.join(days, ["symbol", "trade_date"], "left").where("NOT coalesce(fetched, false)")
+    return missing.select("symbol", "trade_date", F.coalesce("stored_bars", F.lit(0)).alias("stored_bars"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.symbols import normalize_symbol
 from barlytics.functions.time import parse_written_time
+from barlytics.operators.resample import resample_prints
 from barlytics.schema import PRICE_FIELDS
 from barlytics.sources.bars import normalize_landed_bars
 from barlytics.sources.payloads import is_good_payload
-from barlytics.sources.prints import distinct_prints
+from barlytics.sources.prints import distinct_prints, distinct_prints_by_minute
 
 BAD_DATE = "bad_date"
 MISSING_CLOSE = "missing_close"
@@ -52,16 +53,16 @@ def split_prints(prints: DataFrame, instruments: DataFrame) -> tuple[DataFrame,
     size is under the broadcast threshold and shuffles otherwise.
     """
     known = instruments.select(F.col("symbol").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    once = distinct_prints(prints)
-    joined = once.join(known, once["symbol"] == known["_known"], "left")
+    joined = prints.join(known, prints["symbol"] == known["_known"], "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_SYMBOL))
         .when(F.col("price").isNull() | (F.col("price") <= 0), F.lit(BAD_PRICE))
         .when(F.col("size").isNull() | (F.col("size") <= 0), F.lit(BAD_SIZE))
     )
     flagged = joined.withColumn("_reason", reason)
-    passed = flagged.where(F.col("_reason").isNull()).select(*once.columns)
-    failed = flagged.where(F.col("_reason").isNotNull()).select("tick_id", "symbol", "ts", F.col("_reason").alias("reason"))
+    # Only what each side keeps is de-duplicated: the bad prints are few.
+    passed = distinct_prints(flagged.where(F.col("_reason").isNull()))
+    failed = flagged.where(F.col("_reason").isNotNull()).select("tick_id", "symbol", "ts", F.col("_reason").alias("reason")).distinct()
     return passed, failed
 
 
@@ -141,10 +142,9 @@ def lateness_report(prints: DataFrame, late_after_minutes: int = 10) -> DataFram
 
     ``ticks`` counts prints (once each), ``late_ticks`` those received more
     than ``late_after_minutes`` after the trade, ``max_delay_seconds`` the
-    largest delay with fractions. Replays are dropped by a shuffle on
-    ``tick_id``; the per-day aggregate then combines map-side.
+    largest delay with fractions.
     """
-    once = distinct_prints(prints, ["symbol", "ts", "received_at"])
+    once = distinct_prints_by_minute(prints, ["tick_id", "symbol", "ts", "received_at"])
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     return (
         once.select("symbol", F.col("ts").cast("date").alias("trade_date"), delay.alias("_delay"))
@@ -185,3 +185,21 @@ def revision_rate(bars: DataFrame) -> DataFrame:
     month = F.substring(F.col("ts").cast("date").cast("string"), 1, 7)
     counts = per_bar.groupBy("symbol", month.alias("month")).agg(F.count(F.lit(1)).alias("bars"), F.count_if("_revised").alias("revised_bars"))
     return counts.withColumn("revised_share", F.try_divide(F.col("revised_bars"), F.col("bars")))
+
+
+def reconcile_with_prints(bars: DataFrame, prints: DataFrame, instruments: DataFrame, width: int = 120) -> DataFrame:
+    """Vendor bars next to bars built from prints, to find wrong or missing vendor data.
+
+    ``bars`` are current vendor bars in UTC. A print's time is local to its
+    instrument's ``session_tz``: a clock time that occurs twice is the earlier
+    instant, one that is skipped moves forward. Prints of unknown instruments
+    are ignored. One row per symbol and time with a bar on either side;
+    ``close_diff`` is the vendor's close relative to that of the prints.
+    """
+    zones = instruments.select("symbol", "session_tz")
+    in_utc = prints.join(zones, "symbol").withColumn("ts", F.convert_timezone(F.col("session_tz"), F.lit("UTC"), F.col("ts")))
+    built = resample_prints(in_utc, width).select("symbol", "ts", F.col("close").alias("print_close"), F.col("volume").alias("print_volume"), F.col("ticks").alias("prints"))
+    vendor = bars.select("symbol", "ts", F.col("close").alias("vendor_close"), F.col("volume").alias("vendor_volume"))
+    both = vendor.join(built, ["symbol", "ts"], "full").withColumn("prints", F.coalesce("prints", F.lit(0)))
+    both = both.select("symbol", "ts", "vendor_close", "vendor_volume", "print_close", "print_volume", "prints")
+    return both.withColumn("close_diff", F.try_divide(F.col("vendor_close") - F.col("print_close"), F.col("print_close")))

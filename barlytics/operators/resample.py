@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.keys import epoch_micros_ntz, order_key, unsigned_long
 from barlytics.functions.time import date_midnight, time_bucket
-from barlytics.sources.prints import distinct_prints, usable_price
+from barlytics.sources.prints import distinct_prints_by_minute, usable_price
 
 DAY = "day"
 
@@ -34,13 +34,12 @@ def resample_prints(prints: DataFrame, width: int | str = 120, keys=("symbol",))
     tick_id)``, ``volume`` is the summed size as a double (a missing size
     counts 0) and ``ticks`` counts the prints used.
 
-    Two shuffles: one on ``tick_id`` to drop replays (a key with no hot
-    values), then a hash aggregate on ``(keys, bucket)`` whose map-side
-    partial aggregation collapses a busy instrument's prints before they
-    move, so one hot symbol never lands whole in one task.
+    Two shuffles: one by ``keys`` and minute to drop replays, then a hash
+    aggregate on ``(keys, bucket)``. A minute's prints are together by then,
+    so the second shuffle moves one row per minute at most.
     """
     cols = ["tick_id", *keys, "ts", "price", "size"]
-    once = distinct_prints(prints.where(usable_price()), cols)
+    once = distinct_prints_by_minute(prints.where(usable_price()), cols, keys)
     return (
         once.select(*keys, bucket_start("ts", width).alias("ts"), "price", "size", print_order().alias("_order"))
         .groupBy(*keys, "ts")

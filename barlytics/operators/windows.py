@@ -1,14 +1,11 @@
 """Ordered per-series windows: running mean, open-to-open return, trailing mean.
 
-A window partitioned only by instrument puts a whole series into one task,
-and with no partition at all (a single series) Spark moves every row to a
-single partition. These operators instead window inside ``(keys, bucket)``
--- a calendar month by default -- and join a small per-bucket summary that
-carries what the earlier buckets contribute: the prefix sum and count for
-the means, the previous bucket's last open for the return. The summary has
-one row per series and month, so it is bounded by the time span, not by
-the data volume, and it is repartitioned to match the bucketed rows so the
-join moves only the summary.
+The calendar bounds the bars of one instrument, so by default each series is
+one plain window. For a single very long series, ``bucket`` splits it by month
+or year: the windows then run inside ``(keys, bucket)`` and join a small
+per-bucket summary that carries what the earlier buckets contribute, the
+prefix sum and count for the means and the previous bucket's last open for the
+return.
 
 Means are computed from exact decimal sums when ``scale`` is given (prices
 rounded to that many places, then summed exactly); the result is then the
@@ -111,15 +108,14 @@ def running_mean(
     value: str = "close",
     out: str = "moving_average",
     scale: int | None = None,
-    bucket: str | None = MONTH,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Append the cumulative mean of ``value`` from the series' first bar.
 
     The mean at a bar covers the non-NULL values of every bar of the same
     series with ``ts`` at or before it (bars sharing a time share a value);
     NULL when there are none. It is cumulative, not a trailing window, and
-    no series affects another. ``bucket=None`` uses one plain window per
-    series.
+    no series affects another.
     """
     p = _prefix_sums(bars, keys, value, scale, bucket)
     mean = F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
@@ -134,7 +130,7 @@ def trailing_mean(
     out: str = "trailing_mean",
     used: str = "bars_used",
     scale: int | None = None,
-    bucket: str | None = MONTH,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Append the mean of ``value`` over each series' last ``n`` bars, current included.
 
@@ -142,11 +138,13 @@ def trailing_mean(
     unique); fewer than ``n`` bars exist at the start. ``used`` counts the
     non-NULL values in the frame and the mean is NULL when there are none.
 
-    The frame sum is the difference of two prefix sums, ``S(k) - S(k - n)``,
-    looked up by position; with exact decimal sums the difference is exact.
-    ``bucket=None`` uses a plain sliding window per series instead.
+    With ``bucket``, the frame sum is the difference of two prefix sums,
+    ``S(k) - S(k - n)``, looked up by position. Only exact decimal sums can be
+    subtracted without loss, so ``scale`` is then required.
     """
     n = int(n)
+    if bucket is not None and scale is None:
+        raise ValueError("a bucketed trailing mean needs a scale")
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy("ts").rowsBetween(-(n - 1), 0)
         v = _exact(value, scale)
@@ -174,7 +172,7 @@ def open_return(
     keys=("symbol",),
     value: str = "open",
     out: str = "open_return",
-    bucket: str | None = MONTH,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Append the fractional change of ``value`` from the series' previous bar.
 
@@ -196,9 +194,9 @@ def running_mean_and_open_return(
     change_of: str = "open",
     change_out: str = "open_return",
     scale: int | None = None,
-    bucket: str | None = MONTH,
+    bucket: str | None = None,
 ) -> DataFrame:
-    """``running_mean`` and ``open_return`` in one bucketed pass over the series."""
+    """``running_mean`` and ``open_return`` in one pass over the series."""
     p = _prefix_sums(bars, keys, mean_of, scale, bucket, lag_of=change_of)
     mean = F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
     v, prev = F.col(change_of), F.col("_prev")

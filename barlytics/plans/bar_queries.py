@@ -15,23 +15,19 @@ from barlytics.operators.calendar import add_calendar_columns, add_trading_date
 from barlytics.operators.features import high_volume_ratio
 from barlytics.operators.planning import incremental_fetch_plan as plan_fetches
 from barlytics.operators.profile import close_quantiles, describe_profile, symbol_profile as profile_symbols, typed_profile
-from barlytics.operators.quality import bar_revisions as revisions, revision_rate as revised_share, split_landed_bars
+from barlytics.operators.quality import bar_revisions as revisions, reconcile_with_prints, revision_rate as revised_share, split_landed_bars
 from barlytics.operators.resample import DAY, resample_bars
 from barlytics.operators.returns import FIRST_BAR, endpoint_closes as endpoints, total_return as total, yearly_return as yearly
 from barlytics.operators.selection import filter_start_date as from_start, filter_symbols, preview_rows as preview, sort_chronological as chronological
 from barlytics.operators.windows import open_return as open_change, running_mean as cumulative_mean, trailing_mean as trailing
 from barlytics.operators.returns import deepest_falls
 from barlytics.plans.publish import write_landed_partitioned
-from barlytics.workspace import materialize, run_folder
+from barlytics.workspace import run_folder
 from barlytics.sources.bars import canonical_bars, current_bars as latest_versions
 from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
 from barlytics.functions.time import parse_written_time
 
-# Prices carry at most four decimals; running sums round them to six places
-# and add exactly.
-EXACT_SCALE = 6
-
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bars")
@@ -41,11 +37,6 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(_landed(spark, tables_dir))
 
 
-# The series windows read their input twice (the rows and a per-month carry);
-# their queries checkpoint the current bars first so the de-duplication of
-# landed bars runs once.
-
-
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every landed bar, one row per symbol and bar time."""
     return _current(spark, tables_dir)
@@ -141,19 +132,17 @@ def yearly_return_first_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's cumulative mean close since the symbol's first bar."""
-    bars = materialize(_current(spark, tables_dir).select("symbol", "ts", "close"))
-    return cumulative_mean(bars, scale=EXACT_SCALE)
+    return cumulative_mean(_current(spark, tables_dir).select("symbol", "ts", "close"))
 
 
 def open_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's fractional change of open from the previous bar."""
-    return open_change(materialize(_current(spark, tables_dir).select("symbol", "ts", "open")))
+    return open_change(_current(spark, tables_dir).select("symbol", "ts", "open"))
 
 
 def trailing_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current bar's mean close over the symbol's last 20 bars."""
-    bars = materialize(_current(spark, tables_dir).select("symbol", "ts", "close"))
-    return trailing(bars, 20, scale=EXACT_SCALE)
+    return trailing(_current(spark, tables_dir).select("symbol", "ts", "close"), 20)
 
 
 def symbol_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +175,11 @@ def incremental_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_fetches(read_table(spark, tables_dir, "instruments"), _landed(spark, tables_dir))
 
 
+def reconcile_bars_with_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close and volume of every current vendor bar next to those of its exchange prints."""
+    return reconcile_with_prints(_current(spark, tables_dir), read_table(spark, tables_dir, "ticks"), read_table(spark, tables_dir, "instruments"))
+
+
 def write_bars_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed bars with calendar columns, round-tripped through a year/month-partitioned dataset."""
     path = f"{run_folder(spark, 'write_bars_partitioned')}/bars"
@@ -258,14 +252,14 @@ YEARLY_RETURN_SQL = f"{_CUR}\n" + _YEARLY_FROM.format(base_order="CAST(ts AS DAT
 YEARLY_RETURN_FIRST_BAR_SQL = f"{_CUR}\n" + _YEARLY_FROM.format(base_order="ts", source="cur")
 RUNNING_MEAN_SQL = f"""{_CUR}
 SELECT symbol, ts, close,
-       CAST(sum(CAST(close AS DECIMAL(18,6))) OVER w AS DOUBLE) / nullif(count(close) OVER w, 0) AS moving_average
+       avg(close) OVER w AS moving_average
 FROM cur WINDOW w AS (PARTITION BY symbol ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 OPEN_RETURN_SQL = f"""{_CUR}
 SELECT symbol, ts, open, (open - lag(open) OVER w) / nullif(lag(open) OVER w, 0) AS open_return
 FROM cur WINDOW w AS (PARTITION BY symbol ORDER BY ts)"""
 TRAILING_MEAN_SQL = f"""{_CUR}
 SELECT symbol, ts, close,
-       CAST(sum(CAST(close AS DECIMAL(18,6))) OVER w AS DOUBLE) / nullif(count(close) OVER w, 0) AS trailing_mean,
+       avg(close) OVER w AS trailing_mean,
        CAST(count(close) OVER w AS INTEGER) AS bars_used
 FROM cur WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
 SYMBOL_PROFILE_SQL = f"""{_CUR}
@@ -306,3 +300,12 @@ lowest AS (SELECT symbol, min(fall) AS fall, arg_min(peak, (fall, ts)) AS peak,
 SELECT l.symbol, l.fall AS max_drawdown_percentage, min(c.ts) AS peak_ts, l.trough_ts
 FROM lowest l JOIN cur c ON c.symbol = l.symbol AND c.close = l.peak AND c.ts <= l.trough_ts
 GROUP BY l.symbol, l.fall, l.trough_ts"""
+RECONCILE_BARS_WITH_PRINTS_SQL = f"""WITH cur AS ({CURRENT_BARS_SQL}),
+once AS (SELECT DISTINCT t.tick_id, t.symbol, timezone('UTC', timezone(i.session_tz, t.ts)) AS ts, t.price, t.size
+         FROM ticks t JOIN instruments i USING (symbol) WHERE t.price > 0),
+built AS (SELECT symbol, time_bucket(INTERVAL 120 MINUTE, ts) AS ts, last(price ORDER BY ts, tick_id) AS print_close,
+                 CAST(sum(coalesce(size, 0)) AS DOUBLE) AS print_volume, count(*) AS prints
+          FROM once GROUP BY symbol, time_bucket(INTERVAL 120 MINUTE, ts))
+SELECT symbol, ts, close AS vendor_close, volume AS vendor_volume, print_close, print_volume, coalesce(prints, 0) AS prints,
+       (close - print_close) / print_close AS close_diff
+FROM cur FULL JOIN built USING (symbol, ts)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.operators.planning import coverage_gaps
 from barlytics.operators.profile import typed_profile
 from barlytics.operators.quality import fetch_health as health
 from barlytics.operators.resample import resample_bars
@@ -23,6 +24,11 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_payloads")
 
 
+def payload_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days that each symbol's latest fetch lacks within its stored history."""
+    return coverage_gaps(_payloads(spark, tables_dir))
+
+
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of every good response as a bar row with its position."""
     return decode_elements(_payloads(spark, tables_dir))
@@ -175,3 +181,11 @@ SELECT symbol, count(*) AS bar_count,
        (arg_max_null(close, (ts, bar_index)) - arg_min_null(close, (ts, -bar_index)))
        / nullif(arg_min_null(close, (ts, -bar_index)), 0) * 100 AS total_return_percentage
 FROM b GROUP BY symbol"""
+PAYLOAD_COVERAGE_GAPS_SQL = f"""{_DEC}, bars AS (SELECT DISTINCT symbol, ts FROM dec WHERE resample_freq = '120min' AND ts IS NOT NULL),
+days AS (SELECT symbol, CAST(ts AS DATE) AS trade_date, count(*) AS stored_bars FROM bars GROUP BY symbol, CAST(ts AS DATE)),
+spans AS (SELECT symbol, min(trade_date) AS first_day, max(trade_date) AS last_day FROM days GROUP BY symbol),
+fetched AS (SELECT DISTINCT symbol, CAST(ts AS DATE) AS trade_date FROM ({_LATEST}) WHERE ts IS NOT NULL)
+SELECT s.symbol, t.trade_date, coalesce(d.stored_bars, 0) AS stored_bars
+FROM spans s JOIN (SELECT DISTINCT trade_date FROM days) t ON t.trade_date BETWEEN s.first_day AND s.last_day
+LEFT JOIN days d ON d.symbol = s.symbol AND d.trade_date = t.trade_date
+WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.symbol = s.symbol AND f.trade_date = t.trade_date)"""

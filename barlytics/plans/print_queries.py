@@ -11,13 +11,11 @@ from barlytics.operators.resample import DAY, resample_prints
 from barlytics.operators.returns import total_return_from_prints, yearly_return_from_prints
 from barlytics.operators.windows import open_return, running_mean_and_open_return
 from barlytics.plans import publish
-from barlytics.workspace import materialize, run_folder
+from barlytics.workspace import run_folder
 from barlytics.sources.prints import distinct_prints
 from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
 
-EXACT_SCALE = 6
-
 
 def _prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticks")
@@ -48,8 +46,7 @@ def resample_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_open_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of the daily open built from prints."""
-    days = materialize(resample_prints(_prints(spark, tables_dir), DAY).select("symbol", "ts", "open"))
-    return open_return(days)
+    return open_return(resample_prints(_prints(spark, tables_dir), DAY).select("symbol", "ts", "open"))
 
 
 def ticks_yearly_return(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +61,8 @@ def ticks_total_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """120-minute bars from prints with calendar strings, cumulative mean, open return and high/volume ratio."""
-    # The bars feed both the per-bar windows and their per-month carry, so
-    # they are built once and checkpointed instead of being rebuilt from
-    # the prints for each branch.
-    bars = materialize(resample_prints(_prints(spark, tables_dir), 120).drop("ticks"))
-    features = running_mean_and_open_return(add_calendar_columns(bars), scale=EXACT_SCALE)
-    return high_volume_ratio(features)
+    bars = resample_prints(_prints(spark, tables_dir), 120).drop("ticks")
+    return high_volume_ratio(running_mean_and_open_return(add_calendar_columns(bars)))
 
 
 def late_tick_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +123,7 @@ SELECT symbol, (arg_max_null(close, ts) - arg_min_null(close, ts)) / nullif(arg_
 BAR_FEATURES_SQL = f"""{_BARS_120}
 SELECT symbol, ts, open, high, low, close, volume, strftime(ts, '%Y-%m-%d') AS "Datetime", strftime(ts, '%Y') AS year,
        strftime(ts, '%m') AS month, strftime(ts, '%d') AS day,
-       CAST(sum(CAST(close AS DECIMAL(18,6))) OVER wc AS DOUBLE) / nullif(count(close) OVER wc, 0) AS moving_average,
+       avg(close) OVER wc AS moving_average,
        (open - lag(open) OVER w) / nullif(lag(open) OVER w, 0) AS open_return,
        high / nullif(volume, 0) AS hv_ratio
 FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts),

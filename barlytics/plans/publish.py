@@ -18,6 +18,8 @@ Running a job twice on the same input leaves the same dataset.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,7 @@ from barlytics.operators.quality import split_prints
 from barlytics.operators.resample import resample_prints
 from barlytics.operators.returns import total_return, yearly_return
 from barlytics.schema import BAR_SCHEMA, CALENDAR_SCHEMA, PRICE_FIELDS, with_fields
-from barlytics.sources.bars import normalize_landed_bars
+from barlytics.sources.bars import current_bars, normalize_landed_bars
 from barlytics.sources.payloads import (
     decode_latest_fetch,
     decode_elements,
@@ -40,8 +42,9 @@ from barlytics.sources.payloads import (
     reject_reason,
     rejected_payloads,
 )
+from barlytics.sources.price_feed import Response, fetch_responses, land_responses
 from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet
-from barlytics.workspace import checkpoint_root, materialize
+from barlytics.workspace import materialize, run_folder
 
 PARTITIONS = ("year", "month")
 
@@ -177,7 +180,7 @@ def publish_total_return(spark: SparkSession, payloads: DataFrame, out: str) ->
 def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
     """Publish bars, yearly and total returns from one read of the payloads.
 
-    The payload table is scanned once into a checkpoint that keeps every
+    The payload table is scanned once into a stored copy that keeps every
     request's metadata and reject reason, and the body only of good
     120-minute responses. Rejects, the choice of each symbol's latest fetch,
     the decoded bars and all three datasets derive from that snapshot, so
@@ -187,9 +190,8 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
     ``dataset`` is a per-symbol summary: ``symbol, bar_count,
     total_return_percentage``.
     """
-    checkpoint_root(spark)
-    reason = reject_reason()
-    snapshot = payloads.select(
+    reason, path = reject_reason(), f"{run_folder(spark, 'fetch')}/payloads"
+    payloads.select(
         "payload_id",
         "symbol",
         "requested_at",
@@ -197,7 +199,8 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
         "http_status",
         reason.alias("_reason"),
         F.when(reason.isNull() & (F.col("resample_freq") == "120min"), F.col("body")).alias("body"),
-    ).checkpoint(eager=True)
+    ).write.parquet(path)
+    snapshot = spark.read.parquet(path)
     rejects = snapshot.where(F.col("_reason").isNotNull()).select(
         "payload_id", F.upper(F.trim("symbol")).alias("symbol"), "http_status", F.col("_reason").alias("reason")
     )
@@ -228,6 +231,32 @@ def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: st
     )
 
 
+def refresh_bars(spark: SparkSession, landed: DataFrame, requests: DataFrame, transport: Callable[..., Response], out: str, max_attempts: int = 3) -> Published:
+    """Request missing bars from the vendor and publish them together with the stored ones.
+
+    ``landed`` holds the stored bars of earlier fetches, ``requests`` one row per
+    instrument and date range as ``plan_requests`` makes them. Raw responses are
+    kept in ``out/responses-*``, those that cannot be decoded are listed in
+    ``out/rejects``, the new bars are profiled in ``out/profile``, and ``out/bars``
+    is replaced. Elements from before the requested day are ignored; of several
+    with one time the last one counts. New bars have the time of their request
+    as ``fetched_at``.
+    """
+    responses = land_responses(fetch_responses(requests, transport, max_attempts), f"{out}/responses-{uuid.uuid4().hex[:12]}")
+    rejects = _write_rejects(responses, f"{out}/rejects")
+    elements = decode_elements(responses, "start_date").where(F.col("ts") >= F.col("start_date").cast("timestamp_ntz"))
+    last = F.max(F.struct("requested_at", "payload_id", "bar_index", *PRICE_FIELDS)).alias("last")
+    new = materialize(
+        elements.groupBy("symbol", "ts").agg(last).select("symbol", "ts", *[f"last.{f}" for f in PRICE_FIELDS], F.col("last.requested_at").alias("fetched_at"))
+    )
+    profile = typed_profile(new)
+    overwrite_parquet(profile, f"{out}/profile")
+    bars = current_bars(landed).unionByName(new)
+    _require_bars(bars, "bar dataset")
+    dataset, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", LANDED_CALENDAR_SCHEMA)
+    return Published(dataset, f"{out}/bars", preview, profile, rejects, {"responses": responses})
+
+
 def merged_updates(payloads: DataFrame) -> DataFrame:
     """Bars merged from every good 120-minute fetch, with calendar columns."""
     return add_calendar_columns(merge_fetches(payloads, "120min"))

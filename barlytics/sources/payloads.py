@@ -83,19 +83,21 @@ def good_payloads(payloads: DataFrame, resample_freq: str | None = None) -> Data
     return df.where(is_good_payload())
 
 
-def decode_elements(payloads: DataFrame) -> DataFrame:
+def decode_elements(payloads: DataFrame, *keep: str) -> DataFrame:
     """One row per element of every good response, in any bar width.
 
     Columns: ``payload_id, bar_index, symbol, requested_at, resample_freq,
     date, ts`` and the five price fields. ``bar_index`` is the element's
     0-based position in its array; elements whose date does not parse keep a
-    NULL ``ts``. Integers and decimals decode to equal doubles.
+    NULL ``ts``. Integers and decimals decode to equal doubles. ``keep`` names
+    further payload columns to carry along.
     """
     decoded = good_payloads(payloads).select(
         "payload_id",
         normalize_symbol("symbol").alias("symbol"),
         "requested_at",
         "resample_freq",
+        *keep,
         F.posexplode(F.from_json("body", PAYLOAD_ELEMENT_SCHEMA)).alias("bar_index", "e"),
     )
     return decoded.select(
@@ -107,6 +109,7 @@ def decode_elements(payloads: DataFrame) -> DataFrame:
         F.col("e.date").alias("date"),
         parse_written_time("e.date").alias("ts"),
         *[F.col(f"e.{f}").alias(f) for f in PRICE_FIELDS],
+        *keep,
     )
 
 

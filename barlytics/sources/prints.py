@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.time import time_bucket
+
 PRINT_COLUMNS = ("tick_id", "symbol", "ts", "price", "size", "venue", "conditions", "received_at")
 
 
@@ -30,6 +32,17 @@ def distinct_prints(prints: DataFrame, columns: tuple[str, ...] | list[str] | No
     return prints.select(*cols).distinct()
 
 
+def distinct_prints_by_minute(prints: DataFrame, columns: tuple[str, ...] | list[str], keys=("symbol",)) -> DataFrame:
+    """One row per ``tick_id``, for jobs that go on to aggregate by ``keys`` and time.
+
+    Copies share their time, so they meet when rows move by ``keys`` and
+    minute. A minute's prints are then together, and the aggregate that follows
+    combines them before it shuffles. No minute is long enough to be a hot key.
+    """
+    moved = prints.select(*columns, time_bucket("ts", 1).alias("_minute")).repartition(*keys, "_minute")
+    return moved.distinct().drop("_minute")
+
+
 def usable_price():
     """Prints a bar may use: a present, positive price."""
     return F.col("price").isNotNull() & (F.col("price") > 0)

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Files that one micro-batch takes from a landing folder, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` under ``tables_dir``."""
@@ -38,12 +41,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def stream_table_of(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Stream one table of ``tables_dir``, whether it is a directory or a single file.
-
-    The streaming file source lists a *directory*; a table stored as a single
-    file is addressed through a one-name glob, which the source accepts.
-    """
-    return stream_table(spark, f"{tables_dir.rstrip('/')}/{{{name}.parquet}}", schema)

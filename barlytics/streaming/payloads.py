@@ -21,7 +21,7 @@ from barlytics.plans.publish import REJECT_SCHEMA, merge_payloads_into
 from barlytics.schema import PAYLOAD_SCHEMA
 from barlytics.sources.payloads import decode_elements, rejected_payloads
 from barlytics.sources.storage import write_batch
-from barlytics.sources.tables import stream_table
+from barlytics.sources.tables import FILES_PER_BATCH, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -42,7 +42,7 @@ def decode_payload_stream(
     out: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Decode responses continuously: bars to ``out/bars``, rejects to ``out/rejects``.
 
@@ -70,7 +70,7 @@ def merge_payload_stream(
     out: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Merge responses into the keyed bar table at ``table`` as they land.
 

@@ -26,7 +26,7 @@ from barlytics.functions.time import MICROS_PER_DAY
 from barlytics.schema import PRINT_SCHEMA
 from barlytics.sources.prints import usable_price
 from barlytics.sources.storage import overwrite_parquet
-from barlytics.sources.tables import stream_table
+from barlytics.sources.tables import FILES_PER_BATCH, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -48,6 +48,9 @@ def _as_wall_clock(instant: Column) -> Column:
 def _prints(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     return stream_table(spark, source, PRINT_SCHEMA, max_files_per_trigger)
 
+# Files that one micro-batch writes for one trade date, at most.
+FILES_PER_DATE = 8
+
 
 def dedupe_print_stream(
     spark: SparkSession,
@@ -55,7 +58,7 @@ def dedupe_print_stream(
     out: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     partition_by_trade_date: bool = False,
 ) -> StreamingQuery:
     """Emit each print once, however late its replay arrives, to Parquet at ``out``.
@@ -68,9 +71,10 @@ def dedupe_print_stream(
     if not partition_by_trade_date:
         writer = once.writeStream.queryName("dedupe_prints")
     else:
-        # Cluster each micro-batch by date so a date folder gets one file per
-        # batch instead of one per task.
-        dated = once.withColumn("trade_date", F.col("ts").cast("date")).repartition("trade_date")
+        # Nearly all prints of a live micro-batch share one date, so a date is
+        # spread over a few tasks, each of which writes one file of it.
+        part = F.pmod(F.xxhash64("tick_id"), F.lit(FILES_PER_DATE))
+        dated = once.withColumn("trade_date", F.col("ts").cast("date")).repartition("trade_date", part)
         writer = dated.writeStream.queryName("land_prints").partitionBy("trade_date")
     return (
         writer.option("checkpointLocation", checkpoint)
@@ -89,7 +93,7 @@ def bar_stream(
     width_minutes: int = 120,
     lateness_minutes: int = 10,
     trigger: dict = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Build ``width_minutes`` bars from the live feed and divert prints that come too late.
 
@@ -182,7 +186,7 @@ def yearly_return_stream(
     out: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep calendar-year returns per instrument current as prints arrive.
 

@@ -37,6 +37,8 @@ CASES = {
     "drawdown_report": (bq.drawdown_report, bq.DRAWDOWN_REPORT_SQL),
     "stream_late_prints": (sq.stream_late_prints, sq.STREAM_LATE_PRINTS_SQL),
     "write_bars_partitioned": (bq.write_bars_partitioned, bq.WRITE_BARS_PARTITIONED_SQL),
+    "reconcile_bars_with_prints": (bq.reconcile_bars_with_prints, bq.RECONCILE_BARS_WITH_PRINTS_SQL),
+    "payload_coverage_gaps": (pq.payload_coverage_gaps, pq.PAYLOAD_COVERAGE_GAPS_SQL),
     "decode_payloads": (pq.decode_payloads, pq.DECODE_PAYLOADS_SQL),
     "reject_bad_payloads": (pq.reject_bad_payloads, pq.REJECT_BAD_PAYLOADS_SQL),
     "fetch_health": (pq.fetch_health, pq.FETCH_HEALTH_SQL),
