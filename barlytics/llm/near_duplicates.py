@@ -101,7 +101,7 @@ def with_pivots(members: DataFrame) -> DataFrame:
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each (pivot, id) with set sizes, ``common`` shingles, and the shingles that ``pivot`` lacks as ``extra``."""
+    """Each (pivot, id) with set sizes, ``common`` shingles, those that ``pivot`` lacks as ``extra`` and those that only it has as ``lost``."""
     pivots = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("base"))
     compared = pairs.join(sets, "id").join(pivots, "pivot").withColumn("extra", F.array_except("shingles", "base"))
     return compared.select(
@@ -111,33 +111,37 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size("base").alias("pivot_size"),
         (F.size("shingles") - F.size("extra")).alias("common"),
         "extra",
+        F.array_except("base", "shingles").alias("lost"),
     )
 
 
 def second_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one pivot's members, in different groups so far, that may be similar.
+    """Similar pairs (a, b) of one pivot's members that are in different groups so far.
 
     A member similar to X shares at least ``missing`` of X's extra shingles.
     Of those that X shares with anyone, it so has one of the ``n - missing + 1``
-    rarest. Only these bring members together, and a pair counts only if the
-    shingles that both have beyond the pivot are enough.
+    rarest. Only these bring members together. What two members have in common
+    follows from how each differs from the pivot, so the join itself compares
+    them exactly and only similar pairs leave it.
     """
     least = compared.groupBy("pivot").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     need = F.ceil(percent * (F.col("size") + F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))) / (100 + percent)) - F.col("common")
     rows = compared.join(least, "pivot").join(labels, "id", "left").withColumn("of", F.coalesce("component", "id")).withColumn("missing", need.cast("int"))
-    extra = rows.select("pivot", "id", "of", "size", "missing", F.explode("extra").alias("shingle"))
+    extra = rows.select("pivot", "id", "of", "size", "pivot_size", "lost", "missing", F.explode("extra").alias("shingle"))
     shared = extra.groupBy("pivot", "shingle").count().where("count > 1")
     own = Window.partitionBy("pivot", "id")
     ranked = extra.join(shared, ["pivot", "shingle"]).withColumn("n", F.count("*").over(own)).withColumn("beyond", F.collect_list("shingle").over(own)).withColumn("place", F.row_number().over(own.orderBy("count", "shingle")))
     met = ranked.where(F.col("place") <= F.col("n") - F.greatest("missing", F.lit(1)) + 1)
     groups = met.groupBy("pivot", "shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("pivot", "shingle")
     met = materialize(met.join(groups, ["pivot", "shingle"]))
-    a, b = (met.select("pivot", "shingle", F.col("id").alias(x), F.col("of").alias(f"of_{x}"), F.col("size").alias(f"size_{x}"), F.col("missing").alias(f"missing_{x}"), F.col("beyond").alias(f"beyond_{x}")) for x in "ab")
+    a = met.select("pivot", "shingle", "pivot_size", *[F.col(c).alias(f"{c}_a") for c in ("id", "of", "size", "lost", "beyond")])
+    b = met.select("pivot", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "of", "size", "lost", "beyond")])
+    common = "pivot_size - size(lost_a) - size(lost_b) + size(array_intersect(lost_a, lost_b)) + size(array_intersect(beyond_a, beyond_b))"
     sharing = a.join(b, ["pivot", "shingle"]).where(
-        f"a < b AND of_a <> of_b AND 100 * size_a >= {percent} * size_b AND 100 * size_b >= {percent} * size_a"
-        " AND size(array_intersect(beyond_a, beyond_b)) >= greatest(missing_a, missing_b)"
+        f"id_a < id_b AND of_a <> of_b AND 100 * size_a >= {percent} * size_b AND 100 * size_b >= {percent} * size_a"
+        f" AND {100 + percent} * ({common}) >= {percent} * (size_a + size_b)"
     )
-    return sharing.select("a", "b").distinct()
+    return sharing.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -182,8 +186,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     similar = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("pivot_size"))
     links = compared.where(similar).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
     labels = components(links)
-    more = compare(second_pairs(compared, labels, percent).toDF("pivot", "id"), sets)
-    more = materialize(more.where(similar).select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    more = materialize(second_pairs(compared, labels, percent))
     if not more.isEmpty():
         labels = components(links.union(more))
 
