@@ -127,13 +127,13 @@ def second_pairs(compared: DataFrame, labels: DataFrame, percent: int) -> DataFr
     least = compared.groupBy("pivot").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     need = F.ceil(percent * (F.col("size") + F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))) / (100 + percent)) - F.col("common")
     rows = compared.join(least, "pivot").join(labels, "id", "left").withColumn("of", F.coalesce("component", "id")).withColumn("missing", need.cast("int"))
-    extra = rows.select("pivot", "id", "of", "size", "pivot_size", "lost", "missing", F.explode("extra").alias("shingle"))
+    extra = rows.select("pivot", "id", "of", "size", "missing", F.explode("extra").alias("shingle"))
     shared = extra.groupBy("pivot", "shingle").count().where("count > 1")
     own = Window.partitionBy("pivot", "id")
     ranked = extra.join(shared, ["pivot", "shingle"]).withColumn("n", F.count("*").over(own)).withColumn("beyond", F.collect_list("shingle").over(own)).withColumn("place", F.row_number().over(own.orderBy("count", "shingle")))
     met = ranked.where(F.col("place") <= F.col("n") - F.greatest("missing", F.lit(1)) + 1)
     groups = met.groupBy("pivot", "shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("pivot", "shingle")
-    met = materialize(met.join(groups, ["pivot", "shingle"]))
+    met = materialize(met.join(groups, ["pivot", "shingle"]).join(compared.select("pivot", "id", "pivot_size", "lost"), ["pivot", "id"]))
     a = met.select("pivot", "shingle", "pivot_size", *[F.col(c).alias(f"{c}_a") for c in ("id", "of", "size", "lost", "beyond")])
     b = met.select("pivot", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "of", "size", "lost", "beyond")])
     common = "pivot_size - size(lost_a) - size(lost_b) + size(array_intersect(lost_a, lost_b)) + size(array_intersect(beyond_a, beyond_b))"
