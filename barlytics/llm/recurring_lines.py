@@ -1,9 +1,8 @@
 """Dropping lines whose template recurs across documents.
 
-Lines are parsed into templates as log parsers do, by a tree of fixed depth:
-first the number of tokens, then the leading tokens, with tokens that hold a
-digit read as a variable field. What follows the leading tokens may vary.
-Templates found in many documents are boilerplate and go.
+A line's template is the line with its variable fields, the tokens that hold a
+digit, masked; all else must agree. Templates found in many documents are
+boilerplate and go.
 
 A document that consists mostly of such lines is a copy of others rather than
 a text with boilerplate. It stays whole, for document de-duplication to judge.
@@ -16,15 +15,14 @@ from pyspark.sql import functions as F
 
 from barlytics.workspace import materialize
 
-LEADING_TOKENS = 6
 LEAST_TOKENS = 3
 
 
 def template(line: Column) -> Column:
     """A number that stands for the line's template; null for lines of fewer than LEAST_TOKENS tokens."""
     tokens = F.split(F.trim(line), " ")
-    leading = F.transform(F.slice(tokens, 1, LEADING_TOKENS), lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
-    return F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(F.size(tokens), leading))
+    masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
+    return F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(masked))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 30, max_share: float = 0.5, key: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:

@@ -116,6 +116,11 @@ def test_recurring_lines_go_but_copies_stay_whole(spark):
     assert [r["n"] for r in rows] == [1] * 40 + [0] * (40 + len(ODD)) and rows[0]["kept"] == "mine"
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    texts = [f"It is one of the most {prose(k, 4)}\n{prose(k + 500, 20)}\n{prose(k + 900, 20)}" for k in range(40)]
+    assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == texts
+
+
 def test_leaked_items_are_found_and_others_not(spark):
     items = [(k, prose(1000 + k, 40)) for k in range(5)] + [(9, None), (10, "one two"), (None, prose(1, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
