@@ -1,11 +1,13 @@
-"""Dropping lines whose template recurs across documents.
+"""Dropping lines whose template recurs across texts.
 
 A line's template is the line with its variable fields, the tokens that hold a
-digit, masked; all else must agree. Templates found in many documents are
-boilerplate and go.
+digit, masked; all else must agree. Lines of fewer than LEAST_TOKENS
+tokens have no template and stay.
 
-A document that consists mostly of such lines is a copy of others rather than
-a text with boilerplate. It stays whole, for document de-duplication to judge.
+A template is boilerplate if it stands in many different texts that are
+otherwise their own. Copies say nothing about it: texts with the same sequence
+of templates count once, and edited copies, which have most of their text in
+common with others, don't count. What is boilerplate goes from every document.
 """
 
 from __future__ import annotations
@@ -16,29 +18,41 @@ from pyspark.sql import functions as F
 from barlytics.workspace import materialize
 
 LEAST_TOKENS = 3
+VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 
 
-def template(line: Column) -> Column:
-    """A number that stands for the line's template; null for lines of fewer than LEAST_TOKENS tokens."""
-    tokens = F.split(F.trim(line), " ")
-    masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
-    return F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(masked))
+def templates(text: Column) -> Column:
+    """For each line a number that stands for its template; null for lines without one."""
+    masked = F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n")
+    return F.transform(masked, lambda line: F.when(F.size(F.split(F.trim(line), " ")) >= LEAST_TOKENS, F.xxhash64(F.trim(line, F.lit(" \t\r")))))
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 30, max_share: float = 0.5, key: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:
-    """``docs`` without the lines whose template occurs in at least ``min_docs`` documents.
+def recurring_templates(parsed: DataFrame, min_texts: int, max_share: float) -> DataFrame:
+    """Templates in at least ``min_texts`` different texts that share at most ``max_share`` of their characters with others."""
+    texts = materialize(parsed.select(F.xxhash64("templates").alias("text"), "templates", "sizes").dropDuplicates(["text"]))
+    single = texts.select(F.explode(F.array_distinct("templates")).alias("template")).where("template IS NOT NULL")
+    shared = materialize(single.groupBy("template").count().where(F.col("count") >= 2).select("template"))
+    total = F.aggregate("sizes", F.lit(0), lambda a, b: a + b).alias("total")
+    lines = texts.select("text", total, F.explode(F.arrays_zip("templates", "sizes")).alias("line")).select("text", "total", F.col("line.templates").alias("template"), F.col("line.sizes").alias("size"))
+    in_common = lines.join(shared, "template").groupBy("text").agg(F.sum("size").alias("size"), F.max("total").alias("total"), F.collect_set("template").alias("templates"))
+    own = in_common.where(F.col("size") <= max_share * F.col("total")).select(F.explode("templates").alias("template"))
+    return own.groupBy("template").count().where(F.col("count") >= min_texts).select("template")
 
-    A document keeps all lines if more than ``max_share`` of its templated
-    lines would go. Null and empty texts, and rows without a key, stay as they
-    are. All columns pass through; ``dropped`` names a column for the number of
-    lines dropped (an existing one of that name is replaced).
+
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 30, max_share: float = 0.5, key: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:
+    """``docs`` without the lines whose template recurs in at least ``min_texts`` different texts.
+
+    Texts that have more than ``max_share`` of their characters in common with
+    others are taken for copies and don't count, but lose such lines as well.
+    Null and empty texts, and rows without a key, stay as they are. All columns
+    pass through; ``dropped`` names a column for the number of lines dropped
+    (an existing one of that name is replaced).
     """
     lines = F.split(text, "\n")
-    parsed = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.transform(lines, template).alias("templates")))
-    single = parsed.select(F.explode(F.array_distinct("templates")).alias("template")).where("template IS NOT NULL")
-    recurring = materialize(single.groupBy("template").count().where(F.col("count") >= min_docs).select("template"))
-    found = parsed.select("id", F.size(F.array_compact("templates")).alias("n"), F.posexplode("templates").alias("line", "template")).join(recurring, "template")
-    going = found.groupBy("id").agg(F.collect_set("line").alias("_going"), F.max("n").alias("n")).where(F.size("_going") <= max_share * F.col("n"))
+    parsed = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), templates(F.col(text)).alias("templates"), F.transform(lines, F.length).alias("sizes")))
+    recurring = materialize(recurring_templates(parsed, min_texts, max_share))
+    found = parsed.select("id", F.posexplode("templates").alias("line", "template")).join(recurring, "template")
+    going = found.groupBy("id").agg(F.collect_set("line").alias("_going"))
     out = docs.join(going.select(F.col("id").alias("_id"), "_going"), F.col(key) == F.col("_id"), "left")
     rest = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_going", i)), "\n")
     out = out.withColumn(text, F.when(F.col("_going").isNull(), F.col(text)).otherwise(rest))

@@ -121,6 +121,15 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == texts
 
 
+def test_short_documents_lose_recurring_lines_and_edited_copies_keep_theirs(spark):
+    frame = "Welcome to this fine web site\n{}\nAll rights reserved by us"
+    own = [prose(k, 40) for k in range(40)]
+    lines = [prose(700 + k, 12) for k in range(8)]
+    edited = ["\n".join([*lines[: k % 8], prose(800 + k, 12), *lines[k % 8 + 1 :]]) for k in range(40)]
+    texts = [frame.format(t) for t in own] + [frame.format("Short but own text")] + edited
+    assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == own + ["Short but own text"] + edited
+
+
 def test_leaked_items_are_found_and_others_not(spark):
     items = [(k, prose(1000 + k, 40)) for k in range(5)] + [(9, None), (10, "one two"), (None, prose(1, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
