@@ -1,10 +1,10 @@
 """Dropping lines whose template recurs across texts.
 
 A line's template is the line with its variable fields, the tokens that hold a
-digit, masked; all else must agree. Lines of fewer than LEAST_TOKENS
-tokens have no template and stay.
+digit, masked; all else must agree. Lines without a letter outside such fields
+(numbers, rules, brackets) have no template and stay.
 
-A template is boilerplate if it stands in many different texts that are
+A template is boilerplate if it stands in several different texts that are
 otherwise their own. Copies say nothing about it: texts with the same sequence
 of templates count once, and edited copies, which have most of their text in
 common with others, don't count. What is boilerplate goes from every document.
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from barlytics.workspace import materialize
 
-LEAST_TOKENS = 3
 VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 
 
 def templates(text: Column) -> Column:
     """For each line a number that stands for its template; null for lines without one."""
     masked = F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n")
-    return F.transform(masked, lambda line: F.when(F.size(F.split(F.trim(line), " ")) >= LEAST_TOKENS, F.xxhash64(F.trim(line, F.lit(" \t\r")))))
+    return F.transform(masked, lambda line: F.when(line.rlike(r"\p{L}"), F.xxhash64(F.trim(line, F.lit(" \t\r")))))
 
 
 def recurring_templates(parsed: DataFrame, min_texts: int, max_share: float) -> DataFrame:
@@ -39,7 +38,7 @@ def recurring_templates(parsed: DataFrame, min_texts: int, max_share: float) ->
     return own.groupBy("template").count().where(F.col("count") >= min_texts).select("template")
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = 30, max_share: float = 0.5, key: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, max_share: float = 0.5, key: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:
     """``docs`` without the lines whose template recurs in at least ``min_texts`` different texts.
 
     Texts that have more than ``max_share`` of their characters in common with

@@ -130,6 +130,12 @@ def test_short_documents_lose_recurring_lines_and_edited_copies_keep_theirs(spar
     assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == own + ["Short but own text"] + edited
 
 
+def test_a_few_texts_and_short_lines_are_enough(spark):
+    own = [f"{prose(k, 30)}\n}}\n12" for k in range(4)]
+    texts = [f"Menu\n{t}\nReleased under the MIT License." for t in own]
+    assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == own
+
+
 def test_leaked_items_are_found_and_others_not(spark):
     items = [(k, prose(1000 + k, 40)) for k in range(5)] + [(9, None), (10, "one two"), (None, prose(1, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
