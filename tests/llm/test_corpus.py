@@ -173,6 +173,10 @@ def test_page_text_keeps_the_layout():
     assert visible_text("") == "" and visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_stray_quotes_in_tags_hide_no_text():
+    assert visible_text("""<p><a href="x"">one</a> <img alt=Don't>two <b title = '>' c='">'>three</b> <i a=b"c>four</i> "five" """) == 'one two three four "five"'
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.document_shards, queries.passages_seen_before, queries.quality_rules, queries.token_round_trip, queries.texts_without_boilerplate, queries.secret_spans])
 def test_every_document_gets_one_row(spark, data_root, query):
     tables = os.path.join(data_root, "sf0.001")
