@@ -27,6 +27,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 # Elements whose content is never shown, and among them those without markup inside.
 UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
 RAW = set("script style title iframe textarea".split())
+# What may stand in the head; anything else ends it.
+HEAD_CONTENT = set("head base basefont bgsound link meta title noscript noframes style script template".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure".split())
 BLOCKS = PARAGRAPHS | set("address article aside body details dialog dd div dt fieldset figcaption footer form header hr html legend li main nav option search section summary tr caption center".split())
 # What a start tag ends if it is still open, looking no further out than the second set.
@@ -112,7 +114,14 @@ class Page:
             if self.open[k][0] in within:
                 return
 
+    def end_head(self) -> None:
+        """Close the head if it is the innermost open element."""
+        if self.open[-1][0] == "head":
+            self.close({"head"}, set())
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in HEAD_CONTENT:
+            self.end_head()
         if tag in ENDS:
             self.close(*ENDS[tag])
         hidden = self.open[-1][1] or tag in UNSEEN or ("hidden" in attributes.lower() or "none" in attributes.lower()) and bool(HIDING.search(attributes))
@@ -164,6 +173,8 @@ class Page:
             self.flows[-1].end_line(2 if tag in PARAGRAPHS and not self.lists else 1)
 
     def text(self, raw: str) -> None:
+        if raw.strip(" \t\r\n\f"):
+            self.end_head()
         if raw and not self.open[-1][1]:
             self.flows[-1].add(html.unescape(raw) if "&" in raw else raw, kept=bool(self.count.get("pre")))
 

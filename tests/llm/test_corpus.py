@@ -177,6 +177,11 @@ def test_stray_quotes_in_tags_hide_no_text():
     assert visible_text("""<p><a href="x"">one</a> <img alt=Don't>two <b title = '>' c='">'>three</b> <i a=b"c>four</i> "five" """) == 'one two three four "five"'
 
 
+def test_head_ends_where_the_page_begins():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><noscript><p>no</noscript>\n"
+    assert visible_text(head + "<p>Hello") == visible_text(head + "Hello") == visible_text(head + "</head><body>Hello") == "Hello"
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.document_shards, queries.passages_seen_before, queries.quality_rules, queries.token_round_trip, queries.texts_without_boilerplate, queries.secret_spans])
 def test_every_document_gets_one_row(spark, data_root, query):
     tables = os.path.join(data_root, "sf0.001")
