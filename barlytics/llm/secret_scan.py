@@ -12,6 +12,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,8 +28,14 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-# Base64 of a key, in one run or in lines of an armoured file.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Line breaks, also written out as in JSON strings.
+BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+# Base64 in one run or in lines of an armoured file. Words on the lines that follow it look the same.
+LEAST_ENCODED = 40
+ENCODED = re.compile(rf"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)n)|(?<=\\n))([A-Za-z0-9+/]{{{LEAST_ENCODED},}}(?:(?:{BREAK.pattern})[A-Za-z0-9+/]+)*)={{0,2}}")
+PADDING = re.compile("={0,2}")
+# Characters that are enough to see what a key begins with.
+HEADER = 1000
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 
@@ -39,8 +48,8 @@ def _base64(text: str, alphabet: bytes | None = None) -> bytes:
         return b""
 
 
-def _der_end(data: bytes, at: int) -> tuple[int, int] | None:
-    """Where the value at ``at`` begins and ends, if its length is well formed and fits."""
+def _der_end(data: bytes, at: int, room: int | None = None) -> tuple[int, int] | None:
+    """Where the value at ``at`` begins and ends, if its length is well formed and fits into ``room`` bytes (all of ``data`` by default)."""
     if at + 2 > len(data):
         return None
     size, begin = data[at + 1], at + 2
@@ -49,7 +58,7 @@ def _der_end(data: bytes, at: int) -> tuple[int, int] | None:
         if not 1 <= wide <= 4 or begin + wide > len(data):
             return None
         size, begin = int.from_bytes(data[begin : begin + wide], "big"), begin + wide
-    return (begin, begin + size) if begin + size <= len(data) else None
+    return (begin, begin + size) if begin + size <= (len(data) if room is None else room) else None
 
 
 def is_der_key(data: bytes) -> bool:
@@ -84,6 +93,30 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of every key in base64. A key begins with a line; a DER key ends where its own length says."""
+    for run in ENCODED.finditer(text):
+        breaks = list(BREAK.finditer(text, run.start(1), run.end(1)))
+        lines = list(zip([run.start(1), *(b.end() for b in breaks)], [*(b.start() for b in breaks), run.end(1)]))
+        joined = "".join(text[a:b] for a, b in lines)
+        offsets = list(accumulate((b - a for a, b in lines), initial=0))[:-1]
+        free = 0
+        for (start, stop), offset in zip(lines, offsets):
+            if offset < free or stop - start < LEAST_ENCODED:
+                continue
+            left = len(joined) - offset
+            header = _base64(joined[offset : offset + min(HEADER, left // 4 * 4)])
+            outer = _der_end(header, 0, left * 3 // 4) if header[:1] == b"\x30" else None
+            size = -(-outer[1] * 4 // 3) if outer else 0
+            if outer and is_der_key(_base64(joined[offset : offset + size])[: outer[1]]):
+                free = offset + size
+                last = bisect_right(offsets, free - 1) - 1
+                yield "der", start, PADDING.match(text, lines[last][0] + free - offsets[last]).end()
+            elif is_openssh_key(header):
+                yield "openssh", start, run.end()
+                break
+
+
 def findings(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of every finding, by start and then kind."""
     found = []
@@ -94,13 +127,13 @@ def findings(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     if "." in text and "ey" in text:
         found += [("jwt", m.start(), m.end()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
-    for pattern, decoded in ((ENCODED, _base64), (LONG_HEX, bytes.fromhex)):
-        for m in pattern.finditer(text):
-            data = decoded(m[0])
-            if is_der_key(data):
-                found.append(("der", m.start(), m.end()))
-            elif is_openssh_key(data):
-                found.append(("openssh", m.start(), m.end()))
+    found += encoded_keys(text)
+    for m in LONG_HEX.finditer(text):
+        data = bytes.fromhex(m[0])
+        if is_der_key(data):
+            found.append(("der", m.start(), m.end()))
+        elif is_openssh_key(data):
+            found.append(("openssh", m.start(), m.end()))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

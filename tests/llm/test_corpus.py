@@ -5,7 +5,7 @@ import json
 import os
 import random
 import re
-from base64 import urlsafe_b64encode
+from base64 import b64encode, urlsafe_b64encode
 from collections import Counter
 
 import pytest
@@ -167,6 +167,17 @@ def test_secrets_need_the_right_structure():
     assert not findings("x" * 60 + ".e30.x " + "Zm9v" * 20)
 
 
+def test_keys_end_where_their_length_says():
+    # Made-up keys: DER sequences of two numbers, 48 and 96 bytes long, so that their base64 has no padding.
+    short = b64encode(b"\x30\x2e\x02\x16" + b"\x01" * 22 + b"\x02\x14" + b"\x02" * 20).decode()
+    long = b64encode(b"\x30\x5e\x02\x2e" + b"\x01" * 46 + b"\x02\x2c" + b"\x02" * 44).decode()
+    lines = [long[:64], long[64:]]
+    for key in (short, "\n".join(lines), "\r\n".join(lines), "\\n".join(lines), "\\r\\n".join(lines)):
+        for before, after in (("", ""), ("key:\n", "\nThis is text"), ("-----BEGIN KEY-----\\n", "\\n-----END KEY-----"), ("f" * 40 + "G\n", "\nword\n")):
+            assert [text[a:b] for text in [before + key + after] for kind, a, b in findings(text) if kind == "der"] == [key]
+    assert [f[0] for f in findings(f"{short}\n{short}\nend")] == ["der", "der"]
+
+
 def test_page_text_keeps_the_layout():
     page = "<title>no</title><p>One <b>two</b>\n three<p>Four<br>five<ul><li>a<li>b</ul><table><tr><th>Name<th>Qty<tr><td>Fig &amp; pear<td>12</table><p hidden>no</p><script>'<p>'</script>"
     assert visible_text(page) == "One two three\n\nFour\nfive\n\n- a\n- b\n\nName        Qty\nFig & pear  12"
