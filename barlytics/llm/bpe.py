@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlytics.llm.words import Texts, hashes, slices, spread
+from barlytics.llm.words import Texts, slices, spread, word_codes
 
 NEVER = np.int64(1 << 40)
 KEPT_WORDS = 400_000
@@ -164,7 +164,7 @@ class Bpe:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one flat array, and how many each text has."""
         starts, ends, special = self.split(texts)
-        codes, first, number = np.unique(hashes(texts.rolling(), starts, ends), return_index=True, return_inverse=True)
+        codes, first, number = np.unique(word_codes(texts.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > KEPT_WORDS:
             self.forget()
         new = np.flatnonzero(self.known[np.searchsorted(self.known, codes)] != codes)

@@ -14,6 +14,8 @@ from barlytics.llm.recurring_lines import drop_recurring_lines
 from barlytics.llm.repeated_passages import remove_repeated
 from barlytics.llm.secret_scan import find_secrets, span_list
 from barlytics.llm.sharding import jump_hash, number_rows
+from barlytics.llm.web_archive import read_archives, write_archives
+from barlytics.workspace import run_folder
 
 SHARDS = 16
 
@@ -98,3 +100,12 @@ def passages_seen_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document an earlier one has already, with a digest of what remains."""
     removed = remove_repeated(_read(spark, tables_dir, "documents"))
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its record in compressed archives states it, after writing them and reading them back."""
+    path = f"{run_folder(spark, 'archived_pages')}/archives"
+    write_archives(_read(spark, tables_dir, "pages"), path)
+    number = lambda name: F.substring_index(name, ":", -1).cast("bigint")
+    records = read_archives(spark, path, payloads=False)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "problem")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _WORD_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
 
+# Bytes of a word up to which its pieces are chained.
+LONG_WORD = 64
+_PIECE_MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -104,6 +109,24 @@ def hashes(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((rolling[ends] - rolling[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte range, chained over its 8-byte pieces; long ranges go through BLAKE2.
+
+    Unlike ``hashes`` it has no pairs of regular texts that always collide.
+    """
+    padded = np.append(data, np.zeros(8, dtype=np.uint8))
+    pieces = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    sizes, code, at = ends - starts, mix((ends - starts).astype(np.uint64)), 0
+    left = np.flatnonzero(sizes > 0)
+    while len(left) and at < LONG_WORD:
+        code[left] = mix(code[left] ^ (pieces[starts[left] + at] & _PIECE_MASKS[np.minimum(sizes[left] - at, 8)]))
+        at += 8
+        left = left[sizes[left] > at]
+    for k in left.tolist():
+        code[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+    return code
+
+
 def slices(texts: pa.Array, lower: bool = False) -> Iterator[Texts]:
     """The texts in slices of about SLICE_BYTES; null texts are empty."""
     if pa.types.is_large_string(texts.type) or texts.null_count:
