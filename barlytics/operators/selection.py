@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.schema import PRICE_FIELDS
 
 
 def filter_symbols(bars: DataFrame, symbols: DataFrame, symbol_col: str = "symbol") -> DataFrame:
@@ -21,25 +20,9 @@ def filter_symbols(bars: DataFrame, symbols: DataFrame, symbol_col: str = "symbo
     return bars.join(wanted, "symbol", "left_semi")
 
 
-def filter_start_date(bars: DataFrame, start: str | dt.date = "2016-12-31", raw_date_col: str | None = None) -> DataFrame:
-    """Keep bars from ``start`` on, inclusive; bars without a time are dropped.
-
-    When the rows still carry the raw written date (``raw_date_col``), the
-    same bound is also stated on that string. It implies nothing the real
-    filter does not (a parsed time at or after midnight of ``start`` is
-    written with a date prefix at or after ``start``), but unlike the parsed
-    time it reaches the Parquet scan and skips whole row groups.
-    """
-    start_text = start.isoformat() if isinstance(start, dt.date) else str(start)
-    if raw_date_col is not None:
-        bars = bars.where(F.col(raw_date_col) >= F.lit(start_text))
-    bound = F.lit(f"{start_text} 00:00:00").cast("timestamp_ntz")
-    return bars.where(F.col("ts") >= bound)
-
-
-def select_fields(bars: DataFrame, fields=PRICE_FIELDS, keys=("symbol",)) -> DataFrame:
-    """Project to the series key, the bar time and the chosen price fields."""
-    return bars.select(*keys, "ts", *fields)
+def filter_start_date(bars: DataFrame, start: str | dt.date = "2016-12-31") -> DataFrame:
+    """Keep bars from ``start`` on, inclusive; bars without a time are dropped."""
+    return bars.where(F.col("ts") >= F.lit(f"{start} 00:00:00").cast("timestamp_ntz"))
 
 
 def sort_chronological(bars: DataFrame, keys=("symbol",)) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.operators.alignment import fill_session_bars as fill_sessions, prints_with_last_bar as last_bar_before
 from barlytics.operators.calendar import add_calendar_columns, add_trading_date
 from barlytics.operators.features import high_volume_ratio
 from barlytics.operators.planning import incremental_fetch_plan as plan_fetches
@@ -43,11 +44,22 @@ def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bars no price job can use, with the first failed rule, as written to quarantine."""
-    _, failed = split_landed_bars(_landed(spark, tables_dir))
-    path = f"{run_folder(spark, 'quarantine_bad_bars')}/quarantine"
-    overwrite_parquet(failed, path)
-    return spark.read.parquet(path)
+    """Landed bars no price job can use, with the first failed rule, as written to quarantine; the others go to ``passed``."""
+    passed, failed = split_landed_bars(_landed(spark, tables_dir))
+    folder = run_folder(spark, "quarantine_bad_bars")
+    overwrite_parquet(passed, f"{folder}/passed")
+    overwrite_parquet(failed, f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def fill_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A bar for every symbol and session time; gaps carry the last close."""
+    return fill_sessions(_current(spark, tables_dir))
+
+
+def prints_with_last_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each print next to the last vendor bar that had ended before it."""
+    return last_bar_before(read_table(spark, tables_dir, "ticks"), _current(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
 def filter_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,3 +321,20 @@ built AS (SELECT symbol, time_bucket(INTERVAL 120 MINUTE, ts) AS ts, last(price
 SELECT symbol, ts, close AS vendor_close, volume AS vendor_volume, print_close, print_volume, coalesce(prints, 0) AS prints,
        (close - print_close) / print_close AS close_diff
 FROM cur FULL JOIN built USING (symbol, ts)"""
+_CURRENT = f"""SELECT symbol, ts, open, high, low, close, volume FROM ({CURRENT_BARS_SQL})"""
+FILL_SESSION_BARS_SQL = f"""WITH cur AS ({_CURRENT}),
+spans AS (SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts FROM cur GROUP BY symbol),
+grid AS (SELECT symbol, t.ts FROM spans JOIN (SELECT DISTINCT ts FROM cur) t ON t.ts BETWEEN first_ts AND last_ts),
+filled AS (
+  SELECT g.symbol, g.ts, c.open, c.high, c.low, c.close, c.volume, c.symbol IS NULL AS filled,
+         last_value(c.close IGNORE NULLS) OVER (PARTITION BY g.symbol ORDER BY g.ts) AS known
+  FROM grid g LEFT JOIN cur c ON c.symbol = g.symbol AND c.ts = g.ts)
+SELECT symbol, ts, CASE WHEN filled THEN known ELSE open END AS open, CASE WHEN filled THEN known ELSE high END AS high,
+       CASE WHEN filled THEN known ELSE low END AS low, CASE WHEN filled THEN known ELSE close END AS close,
+       CASE WHEN filled THEN 0 ELSE volume END AS volume, filled FROM filled"""
+PRINTS_WITH_LAST_BAR_SQL = f"""WITH cur AS (SELECT symbol, ts AS bar_ts, ts + INTERVAL 120 MINUTE AS ended, close FROM ({_CURRENT})),
+prints AS (
+  SELECT DISTINCT tick_id, t.symbol, (t.ts AT TIME ZONE i.session_tz) AT TIME ZONE 'UTC' AS print_ts, price
+  FROM ticks t JOIN instruments i ON i.symbol = t.symbol)
+SELECT tick_id, p.symbol, print_ts, price, bar_ts, close AS bar_close, (price - close) / nullif(close, 0) AS price_move
+FROM prints p ASOF LEFT JOIN cur c ON c.symbol = p.symbol AND p.print_ts >= c.ended"""

@@ -14,6 +14,7 @@ from barlytics.plans import publish
 from barlytics.workspace import run_folder
 from barlytics.schema import BAR_SCHEMA
 from barlytics.sources.payloads import decode_elements, decode_latest_fetch, infer_element_schema, merge_fetches, rejected_payloads
+from barlytics.sources.records import add_records, long_form, read_records
 from barlytics.sources.storage import overwrite_parquet
 from barlytics.sources.tables import read_table
 
@@ -81,6 +82,19 @@ def publish_merged_bars_partitioned(spark: SparkSession, tables_dir: str) -> Dat
     return publish.read_merged_bars(spark, table)
 
 
+def publish_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with its past values and when they held, as published and read back."""
+    return publish.publish_bar_history(spark, _payloads(spark, tables_dir), run_folder(spark, "publish_bar_history")).dataset
+
+
+def load_inferred_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all good responses, loaded with the columns that they bring, one row per value."""
+    folder, payloads = run_folder(spark, "load_inferred_records"), _payloads(spark, tables_dir)
+    overwrite_parquet(rejected_payloads(payloads), f"{folder}/rejects")
+    add_records(payloads, folder)
+    return long_form(*read_records(spark, folder))
+
+
 def publish_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published bar dataset of each symbol's latest fetch, as read back."""
     return publish.publish_bars(spark, _payloads(spark, tables_dir), run_folder(spark, "publish_bars")).dataset
@@ -111,12 +125,14 @@ _TIME = (
 )
 _GOOD = "http_status = 200 AND body IS NOT NULL AND json_valid(body) AND ltrim(body) LIKE '[%'"
 _ELEMENT = '[{"date":"VARCHAR","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE","close":"DOUBLE","volume":"DOUBLE"}]'
-DECODED_ELEMENTS_SQL = f"""SELECT payload_id, CAST(bar_index AS INTEGER) AS bar_index, symbol, requested_at, resample_freq,
-       e.date AS date, {_TIME} AS ts, e.open AS open, e.high AS high, e.low AS low, e.close AS close, e.volume AS volume
+GOOD_PAYLOAD_SQL = _GOOD
+PAYLOAD_ELEMENTS_SQL = f"""SELECT payload_id, CAST(bar_index AS INTEGER) AS bar_index, symbol, requested_at, resample_freq,
+       e.date AS date, {_TIME.replace("{", "{{").replace("}", "}}")} AS ts, e.open AS open, e.high AS high, e.low AS low, e.close AS close, e.volume AS volume
 FROM (SELECT payload_id, upper(trim(symbol)) AS symbol, requested_at, resample_freq,
-             unnest(from_json(body, '{_ELEMENT}')) AS e,
-             generate_subscripts(from_json(body, '{_ELEMENT}'), 1) - 1 AS bar_index
-      FROM price_payloads WHERE {_GOOD})"""
+             unnest(from_json(body, '{_ELEMENT.replace("{", "{{").replace("}", "}}")}')) AS e,
+             generate_subscripts(from_json(body, '{_ELEMENT.replace("{", "{{").replace("}", "}}")}'), 1) - 1 AS bar_index
+      FROM {{payloads}})"""
+DECODED_ELEMENTS_SQL = PAYLOAD_ELEMENTS_SQL.format(payloads=f"price_payloads WHERE {_GOOD}")
 _DEC = f"WITH dec AS ({DECODED_ELEMENTS_SQL})"
 _MERGED = """SELECT symbol, ts, open, high, low, close, volume, payload_id, requested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY requested_at DESC, payload_id DESC, bar_index DESC) AS rn
@@ -189,3 +205,20 @@ SELECT s.symbol, t.trade_date, coalesce(d.stored_bars, 0) AS stored_bars
 FROM spans s JOIN (SELECT DISTINCT trade_date FROM days) t ON t.trade_date BETWEEN s.first_day AND s.last_day
 LEFT JOIN days d ON d.symbol = s.symbol AND d.trade_date = t.trade_date
 WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.symbol = s.symbol AND f.trade_date = t.trade_date)"""
+PUBLISH_BAR_HISTORY_SQL = f"""{_DEC}, seen AS (
+  SELECT *, row(open, high, low, close, volume) AS v FROM dec WHERE resample_freq = '120min' AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts, requested_at ORDER BY payload_id DESC, bar_index DESC) = 1),
+changes AS (
+  SELECT * FROM seen WINDOW w AS (PARTITION BY symbol, ts ORDER BY requested_at)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT symbol, ts, open, high, low, close, volume, requested_at AS valid_from,
+       lead(requested_at) OVER (PARTITION BY symbol, ts ORDER BY requested_at) AS valid_to FROM changes"""
+LOAD_INFERRED_RECORDS_SQL = f"""WITH cells AS (
+  SELECT payload_id, CAST(bar_index - 1 AS INTEGER) AS bar_index, j.key AS field, j.type AS type, j.value AS raw, j.atom AS atom
+  FROM (SELECT payload_id, unnest(CAST(body AS JSON[])) AS el, generate_subscripts(CAST(body AS JSON[]), 1) AS bar_index
+        FROM price_payloads WHERE {_GOOD}) t, json_each(t.el) j),
+texts AS (SELECT field FROM cells GROUP BY field
+  HAVING bool_or(type NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) OR bool_and(type = 'NULL'))
+SELECT payload_id, bar_index, field, CASE WHEN field IN (FROM texts) THEN json_extract_string(raw, '$') END AS text,
+       CASE WHEN field NOT IN (FROM texts) THEN CAST(raw AS DOUBLE) END AS number
+FROM cells WHERE type <> 'NULL'"""

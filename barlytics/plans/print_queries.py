@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlytics.operators.activity import activity_by_period as merge_activity, daily_activity
 from barlytics.operators.calendar import add_calendar_columns
+from barlytics.operators.correlation import return_correlations as correlations
 from barlytics.operators.features import high_volume_ratio
+from barlytics.operators.outliers import outlier_prints
 from barlytics.operators.quality import daily_breadth, lateness_report, split_prints
 from barlytics.operators.resample import DAY, resample_prints
 from barlytics.operators.returns import total_return_from_prints, yearly_return_from_prints
@@ -34,6 +37,27 @@ def quarantine_bad_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_outlier_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints far off the prints around them, as written to quarantine; all other prints go to ``passed``."""
+    folder, prints = run_folder(spark, "quarantine_outlier_prints"), _prints(spark, tables_dir)
+    overwrite_parquet(outlier_prints(prints), f"{folder}/quarantine")
+    found = spark.read.parquet(f"{folder}/quarantine")
+    overwrite_parquet(prints.join(found.select("tick_id"), "tick_id", "left_anti").select(prints.columns), f"{folder}/passed")
+    return found
+
+
+def activity_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints, distinct symbols and median print size of each month and year, from stored daily summaries."""
+    path = f"{run_folder(spark, 'activity_by_period')}/days"
+    overwrite_parquet(daily_activity(_prints(spark, tables_dir)), path)
+    return merge_activity(spark.read.parquet(path))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of monthly returns for every two symbols."""
+    return correlations(_prints(spark, tables_dir))
+
+
 def resample_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """120-minute bars built from prints."""
     return resample_prints(_prints(spark, tables_dir), 120)
@@ -135,3 +159,20 @@ FROM (SELECT DISTINCT tick_id, symbol, ts, received_at FROM ticks) GROUP BY symb
 PUBLISH_BARS_FROM_TICKS_SQL = f"""{_BARS_120}
 SELECT symbol, ts, open, high, low, close, volume, strftime(ts, '%Y-%m-%d') AS "Datetime", strftime(ts, '%Y') AS year,
        strftime(ts, '%m') AS month, strftime(ts, '%d') AS day FROM b"""
+QUARANTINE_OUTLIER_PRINTS_SQL = """WITH p AS (SELECT DISTINCT tick_id, symbol, ts, price FROM ticks WHERE price > 0),
+n AS (SELECT *, list(price) OVER (PARTITION BY symbol ORDER BY ts, tick_id ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS near FROM p),
+m AS (SELECT *, list_median(near) AS median_price FROM n),
+d AS (SELECT *, list_median(list_transform(near, lambda x: abs(x - median_price))) AS deviation FROM m)
+SELECT tick_id, symbol, ts, price, median_price, deviation FROM d
+WHERE 0.6745 * abs(price - median_price) > 3.5 * deviation AND abs(price - median_price) > 0.01 * median_price"""
+RETURN_CORRELATIONS_SQL = """WITH closes AS (
+  SELECT symbol, CAST(date_trunc('month', ts) AS DATE) AS month, arg_max(price, (ts, tick_id)) AS close
+  FROM ticks WHERE price > 0 GROUP BY ALL),
+r AS (SELECT a.symbol, a.month, (a.close - b.close) / b.close AS change
+      FROM closes a JOIN closes b ON a.symbol = b.symbol AND a.month = b.month + INTERVAL 1 MONTH)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS months,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.month = b.month AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 12"""
+ACTIVITY_BY_PERIOD_SQL = """SELECT period, CAST(date_trunc(period, ts) AS DATE) AS period_start, count(*) AS ticks,
+       count(DISTINCT symbol) AS symbols, quantile_disc(size, 0.5) AS median_size
+FROM (SELECT DISTINCT tick_id, symbol, ts, size FROM ticks), (VALUES ('month'), ('year')) p(period) GROUP BY ALL"""

@@ -3,22 +3,21 @@
 Each job turns raw inputs into a published Parquet dataset and reports what
 it did. They follow one shape:
 
-1. set rejected inputs aside in a quarantine dataset;
+1. check every input once and set rejected ones aside;
 2. materialize the decoded rows once (a checkpoint in the shared checkpoint
    folder), so the profile, the emptiness check and the write do not
    re-decode the inputs;
-3. profile the rows before enrichment;
-4. refuse to replace a dataset when nothing decoded;
-5. write (a full overwrite, or a merge that rewrites only changed
-   partitions), then read the dataset back with its declared schema and
-   take a 20-row preview.
+3. refuse to replace a dataset when nothing decoded;
+4. profile the rows before enrichment;
+5. write (a new release, or a merge that rewrites only changed partitions),
+   then read the dataset back with its declared schema and take a 20-row
+   preview.
 
 Running a job twice on the same input leaves the same dataset.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -33,18 +32,13 @@ from barlytics.operators.quality import split_prints
 from barlytics.operators.resample import resample_prints
 from barlytics.operators.returns import total_return, yearly_return
 from barlytics.schema import BAR_SCHEMA, CALENDAR_SCHEMA, PRICE_FIELDS, with_fields
-from barlytics.sources.bars import current_bars, normalize_landed_bars
-from barlytics.sources.payloads import (
-    decode_latest_fetch,
-    decode_elements,
-    latest_payload_ids,
-    merge_fetches,
-    reject_reason,
-    rejected_payloads,
-)
+from barlytics.sources.bars import canonical_bars, current_bars, normalize_landed_bars
+from barlytics.sources.history import HISTORY_SCHEMA, bar_history
+from barlytics.sources.payloads import check_payloads, decode_elements, decode_latest_checked, merge_fetches, rejected_payloads
 from barlytics.sources.price_feed import Response, fetch_responses, land_responses
+from barlytics.sources.releases import new_release, publish_release
 from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet
-from barlytics.workspace import materialize, run_folder
+from barlytics.workspace import materialize
 
 PARTITIONS = ("year", "month")
 
@@ -125,12 +119,6 @@ def _require_bars(bars: DataFrame, what: str) -> None:
         raise NoBarsDecoded(f"no bar decoded; {what} left unchanged")
 
 
-def _latest_bars(payloads: DataFrame) -> DataFrame:
-    """Bars of each symbol's latest good 120-minute fetch, decoded once."""
-    elements = decode_latest_fetch(payloads, "120min").where(F.col("ts").isNotNull())
-    return materialize(elements.select("symbol", "ts", "date", *PRICE_FIELDS))
-
-
 def _publish(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, partition_by=()) -> tuple[DataFrame, DataFrame]:
     overwrite_parquet(df.select(*[f.name for f in schema.fields]), path, partition_by)
     back = read_parquet(spark, path, schema)
@@ -138,123 +126,103 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType
     return back, read_parquet(spark, f"{path}_preview", schema)
 
 
-def publish_bars(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
-    """Publish each symbol's latest 120-minute fetch as bars with calendar columns.
+def _publish_fetch(spark: SparkSession, payloads: DataFrame, out: str, derive: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]]) -> Published:
+    """Publish datasets derived from each symbol's latest 120-minute fetch, as one release.
 
-    ``out`` receives ``bars/`` (replaced on every run), ``bars_preview/`` (its
-    first 20 rows), ``rejects/`` and ``profile/``; nothing is written if no bar
-    decodes. Repeated elements of a response stay.
+    Every body is checked once. Only the chosen responses are decoded, once for
+    all datasets. ``derive`` has the function from bars to rows and the schema
+    of each dataset by name. A release also has ``rejects/``, ``profile/`` and
+    the first 20 rows of each dataset in ``<name>_preview/``. If no bar decodes,
+    or the job stops, the release before it stays the current one.
     """
-    bars = _latest_bars(payloads)
-    _require_bars(bars, "bar dataset")
-    rejects = _write_rejects(payloads, f"{out}/rejects")
+    release = new_release(out)
+    checked = check_payloads(payloads, f"{release}/requests")
+    elements = decode_latest_checked(payloads, checked).where(F.col("ts").isNotNull())
+    bars = materialize(elements.select("symbol", "ts", "date", *PRICE_FIELDS))
+    _require_bars(bars, f"{out} is")
+    overwrite_parquet(checked.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names), f"{release}/rejects")
     profile = typed_profile(bars)
-    overwrite_parquet(profile, f"{out}/profile")
-    dataset, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", PUBLISHED_BAR_SCHEMA)
-    return Published(dataset, f"{out}/bars", preview, profile, rejects)
+    overwrite_parquet(profile, f"{release}/profile")
+    made = {name: _publish(spark, rows(bars), f"{release}/{name}", schema) for name, (rows, schema) in derive.items()}
+    publish_release(spark, out, release)
+    dataset, preview = next(iter(made.values()))
+    rejects = read_parquet(spark, f"{release}/rejects", REJECT_SCHEMA)
+    return Published(dataset, release, preview, profile, rejects, {name: rows for name, (rows, _) in made.items()})
+
+
+BARS = {"bars": (add_calendar_columns, PUBLISHED_BAR_SCHEMA)}
+YEARLY = {"yearly": (lambda bars: yearly_return(bars, out="YTD"), YEARLY_SCHEMA)}
+TOTAL = {"total_return": (total_return, TOTAL_SCHEMA)}
+
+
+def publish_bars(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
+    """Publish each symbol's latest 120-minute fetch as ``bars``, with calendar columns.
+
+    Repeated elements of a response stay.
+    """
+    return _publish_fetch(spark, payloads, out, BARS)
 
 
 def publish_yearly_return(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
-    """Publish calendar-year returns (column ``YTD``) of each symbol's latest fetch."""
-    bars = _latest_bars(payloads)
-    _require_bars(bars, "yearly dataset")
-    rejects = _write_rejects(payloads, f"{out}/rejects")
-    profile = typed_profile(bars)
-    overwrite_parquet(profile, f"{out}/profile")
-    yearly = yearly_return(bars, out="YTD")
-    dataset, preview = _publish(spark, yearly, f"{out}/yearly", YEARLY_SCHEMA)
-    return Published(dataset, f"{out}/yearly", preview, profile, rejects)
+    """Publish calendar-year returns (column ``YTD``) of each symbol's latest fetch as ``yearly``."""
+    return _publish_fetch(spark, payloads, out, YEARLY)
 
 
 def publish_total_return(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
-    """Publish the whole-history return of each symbol's latest fetch."""
-    bars = _latest_bars(payloads)
-    _require_bars(bars, "total-return dataset")
-    rejects = _write_rejects(payloads, f"{out}/rejects")
-    profile = typed_profile(bars)
-    overwrite_parquet(profile, f"{out}/profile")
-    dataset, preview = _publish(spark, total_return(bars), f"{out}/total_return", TOTAL_SCHEMA)
-    return Published(dataset, f"{out}/total_return", preview, profile, rejects)
+    """Publish the whole-history return of each symbol's latest fetch as ``total_return``."""
+    return _publish_fetch(spark, payloads, out, TOTAL)
 
 
 def publish_all_from_one_fetch(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
-    """Publish bars, yearly and total returns from one read of the payloads.
+    """Publish bars, yearly and total returns as one release.
 
-    The payload table is scanned once into a stored copy that keeps every
-    request's metadata and reject reason, and the body only of good
-    120-minute responses. Rejects, the choice of each symbol's latest fetch,
-    the decoded bars and all three datasets derive from that snapshot, so
-    they describe the same fetch even while new payloads land. When nothing
-    decodes, none of the three datasets is touched.
+    The three datasets describe the same fetch even while new payloads land, and
+    readers see all of them change at once.
 
     ``dataset`` is a per-symbol summary: ``symbol, bar_count,
     total_return_percentage``.
     """
-    reason, path = reject_reason(), f"{run_folder(spark, 'fetch')}/payloads"
-    payloads.select(
-        "payload_id",
-        "symbol",
-        "requested_at",
-        "resample_freq",
-        "http_status",
-        reason.alias("_reason"),
-        F.when(reason.isNull() & (F.col("resample_freq") == "120min"), F.col("body")).alias("body"),
-    ).write.parquet(path)
-    snapshot = spark.read.parquet(path)
-    rejects = snapshot.where(F.col("_reason").isNotNull()).select(
-        "payload_id", F.upper(F.trim("symbol")).alias("symbol"), "http_status", F.col("_reason").alias("reason")
-    )
-    good = snapshot.where(F.col("body").isNotNull())
-    winners = latest_payload_ids(good, "120min").select("payload_id")
-    bars = (
-        decode_elements(good.join(winners, "payload_id", "left_semi"))
-        .where(F.col("ts").isNotNull())
-        .select("symbol", "ts", "date", *PRICE_FIELDS)
-        .checkpoint(eager=True)
-    )
-    _require_bars(bars, "bar, yearly and total-return datasets")
-    overwrite_parquet(rejects, f"{out}/rejects")
-    profile = typed_profile(bars)
-    overwrite_parquet(profile, f"{out}/profile")
-    bars_ds, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", PUBLISHED_BAR_SCHEMA)
-    yearly_ds, _ = _publish(spark, yearly_return(bars, out="YTD"), f"{out}/yearly", YEARLY_SCHEMA)
-    total_ds, _ = _publish(spark, total_return(bars), f"{out}/total_return", TOTAL_SCHEMA)
-    counts = bars_ds.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_count"))
-    summary = counts.join(total_ds, "symbol", "left").select("symbol", "bar_count", "total_return_percentage")
-    return Published(
-        summary,
-        out,
-        preview,
-        profile,
-        spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects"),
-        {"bars": bars_ds, "yearly": yearly_ds, "total_return": total_ds},
-    )
+    published = _publish_fetch(spark, payloads, out, BARS | YEARLY | TOTAL)
+    counts = published.extra["bars"].groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_count"))
+    published.dataset = counts.join(published.extra["total_return"], "symbol", "left").select("symbol", "bar_count", "total_return_percentage")
+    return published
+
+
+def publish_bar_history(spark: SparkSession, payloads: DataFrame, out: str) -> Published:
+    """Publish every bar with its past values and when they held, as ``history``; see ``bar_history``."""
+    release = new_release(out)
+    rejects = _write_rejects(payloads, f"{release}/rejects")
+    dataset, preview = _publish(spark, bar_history(payloads), f"{release}/history", HISTORY_SCHEMA)
+    _require_bars(dataset, f"{out} is")
+    publish_release(spark, out, release)
+    return Published(dataset, release, preview, rejects=rejects)
 
 
 def refresh_bars(spark: SparkSession, landed: DataFrame, requests: DataFrame, transport: Callable[..., Response], out: str, max_attempts: int = 3) -> Published:
     """Request missing bars from the vendor and publish them together with the stored ones.
 
     ``landed`` holds the stored bars of earlier fetches, ``requests`` one row per
-    instrument and date range as ``plan_requests`` makes them. Raw responses are
-    kept in ``out/responses-*``, those that cannot be decoded are listed in
-    ``out/rejects``, the new bars are profiled in ``out/profile``, and ``out/bars``
-    is replaced. Elements from before the requested day are ignored; of several
-    with one time the last one counts. New bars have the time of their request
-    as ``fetched_at``.
+    instrument and date range as ``plan_requests`` makes them. A release has the
+    raw ``responses``, the ``rejects`` among them, a ``profile`` of the new bars
+    and all ``bars``. Elements from before the requested day are ignored; of
+    several with one time the last one counts. New bars have the time of their
+    request as ``fetched_at``.
     """
-    responses = land_responses(fetch_responses(requests, transport, max_attempts), f"{out}/responses-{uuid.uuid4().hex[:12]}")
-    rejects = _write_rejects(responses, f"{out}/rejects")
+    release = new_release(out)
+    responses = land_responses(fetch_responses(requests, transport, max_attempts), f"{release}/responses")
     elements = decode_elements(responses, "start_date").where(F.col("ts") >= F.col("start_date").cast("timestamp_ntz"))
     last = F.max(F.struct("requested_at", "payload_id", "bar_index", *PRICE_FIELDS)).alias("last")
     new = materialize(
         elements.groupBy("symbol", "ts").agg(last).select("symbol", "ts", *[f"last.{f}" for f in PRICE_FIELDS], F.col("last.requested_at").alias("fetched_at"))
     )
+    _require_bars(new.unionByName(canonical_bars(landed).where(F.col("ts").isNotNull())), f"{out} is")
+    rejects = _write_rejects(responses, f"{release}/rejects")
     profile = typed_profile(new)
-    overwrite_parquet(profile, f"{out}/profile")
+    overwrite_parquet(profile, f"{release}/profile")
     bars = current_bars(landed).unionByName(new)
-    _require_bars(bars, "bar dataset")
-    dataset, preview = _publish(spark, add_calendar_columns(bars), f"{out}/bars", LANDED_CALENDAR_SCHEMA)
-    return Published(dataset, f"{out}/bars", preview, profile, rejects, {"responses": responses})
+    dataset, preview = _publish(spark, add_calendar_columns(bars), f"{release}/bars", LANDED_CALENDAR_SCHEMA)
+    publish_release(spark, out, release)
+    return Published(dataset, release, preview, profile, rejects, {"responses": responses})
 
 
 def merged_updates(payloads: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from barlytics.schema import PRINT_SCHEMA
 from barlytics.sources.tables import read_table
 from barlytics.streaming import payloads as payload_streams
 from barlytics.streaming import prints as print_streams
+from barlytics.streaming import watch
 
 DECODED_SCHEMA = T.StructType(
     [
@@ -128,6 +129,20 @@ def stream_yearly_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/yearly")
 
 
+def stream_feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long silences of each venue during trading hours, as the watching job found them."""
+    run = run_folder(spark, "stream_feed_outages")
+    _run(watch.receipt_stream(spark, _source(tables_dir, "ticks"), run, f"{run}/checkpoint"))
+    return watch.read_outages(spark, run)
+
+
+def stream_check_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor bars next to the prints of their time, both read as they landed."""
+    run = run_folder(spark, "stream_check_bars")
+    _run(*watch.bar_check_streams(spark, _source(tables_dir, "bars"), _source(tables_dir, "ticks"), read_table(spark, tables_dir, "instruments"), run, f"{run}/checkpoint"))
+    return watch.read_checked_bars(spark, run)
+
+
 # Reference SQL (DuckDB) for the streaming outputs that have no batch twin.
 
 STREAM_RESAMPLE_TICKS_SQL = """SELECT symbol, time_bucket(INTERVAL 120 MINUTE, ts) AS ts, first(price ORDER BY ts, tick_id) AS open,
@@ -139,3 +154,21 @@ GROUP BY symbol, time_bucket(INTERVAL 120 MINUTE, ts)"""
 STREAM_LATE_PRINTS_SQL = f"""SELECT *, time_bucket(INTERVAL 120 MINUTE, ts) AS bar_ts FROM ({DISTINCT_PRINTS_SQL})
 WHERE price > 0 AND received_at > time_bucket(INTERVAL 120 MINUTE, ts) + INTERVAL 130 MINUTE"""
 STREAM_TICKS_TO_DATASET_SQL = f"SELECT *, CAST(ts AS DATE) AS trade_date FROM ({DISTINCT_PRINTS_SQL})"
+STREAM_FEED_OUTAGES_SQL = """WITH heard AS (
+  SELECT DISTINCT venue, received_at FROM ticks
+  WHERE venue IS NOT NULL AND CAST(received_at AS TIME) >= TIME '09:30:00' AND CAST(received_at AS TIME) < TIME '16:00:00')
+SELECT venue, silent_from, silent_until FROM (
+  SELECT venue, received_at AS silent_until,
+         lag(received_at) OVER (PARTITION BY venue, CAST(received_at AS DATE) ORDER BY received_at) AS silent_from FROM heard)
+WHERE silent_until - silent_from >= INTERVAL 60 MINUTE"""
+STREAM_CHECK_BARS_SQL = """WITH b AS (
+  SELECT DISTINCT upper(trim(symbol)) AS symbol, try_strptime(regexp_extract(date, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 1) || ' ' ||
+         regexp_extract(date, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 2), '%Y-%m-%d %H:%M:%S') AS ts, open, high, low, close, volume, fetched_at FROM bars),
+p AS (
+  SELECT DISTINCT tick_id, t.symbol, price, (t.ts AT TIME ZONE i.session_tz) AT TIME ZONE 'UTC' AS traded,
+         (t.received_at AT TIME ZONE i.session_tz) AT TIME ZONE 'UTC' AS received FROM ticks t JOIN instruments i ON i.symbol = t.symbol WHERE price > 0),
+s AS (SELECT symbol, time_bucket(INTERVAL 120 MINUTE, traded) AS ts, count(*) AS prints, arg_max(price, (traded, tick_id)) AS close FROM p
+      WHERE received <= time_bucket(INTERVAL 120 MINUTE, traded) + INTERVAL 130 MINUTE GROUP BY ALL)
+SELECT b.symbol, b.ts, fetched_at, b.close AS vendor_close, s.close AS print_close, coalesce(prints, 0) AS prints
+FROM b LEFT JOIN s ON s.symbol = b.symbol AND s.ts = b.ts
+WHERE b.ts IS NOT NULL AND fetched_at AT TIME ZONE 'UTC' <= b.ts + INTERVAL 30 DAY"""

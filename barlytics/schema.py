@@ -71,27 +71,9 @@ PRINT_SCHEMA = T.StructType(
     ]
 )
 
-INSTRUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("asset_class", T.StringType()),
-        T.StructField("exchange", T.StringType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("session_tz", T.StringType()),
-        T.StructField("listed_on", T.DateType()),
-        T.StructField("delisted_on", T.DateType()),
-        T.StructField("lot_size", T.IntegerType()),
-    ]
-)
-
-
 def with_fields(base: T.StructType, *extra: T.StructField) -> T.StructType:
     """``base`` followed by ``extra`` fields."""
     return T.StructType([*base.fields, *extra])
 
 
-# Bars built from prints or merged from fetches carry a count of inputs.
-COUNTED_BAR_SCHEMA = with_fields(BAR_SCHEMA, T.StructField("bars", T.LongType()))
-
 CALENDAR_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in CALENDAR_FIELDS])

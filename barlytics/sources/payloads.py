@@ -83,16 +83,19 @@ def good_payloads(payloads: DataFrame, resample_freq: str | None = None) -> Data
     return df.where(is_good_payload())
 
 
-def decode_elements(payloads: DataFrame, *keep: str) -> DataFrame:
+def decode_elements(payloads: DataFrame, *keep: str, checked: bool = False) -> DataFrame:
     """One row per element of every good response, in any bar width.
 
+    ``checked`` says that all of ``payloads`` are known to be good, so that
+    their bodies need no second check.
+
     Columns: ``payload_id, bar_index, symbol, requested_at, resample_freq,
     date, ts`` and the five price fields. ``bar_index`` is the element's
     0-based position in its array; elements whose date does not parse keep a
     NULL ``ts``. Integers and decimals decode to equal doubles. ``keep`` names
     further payload columns to carry along.
     """
-    decoded = good_payloads(payloads).select(
+    decoded = (payloads if checked else good_payloads(payloads)).select(
         "payload_id",
         normalize_symbol("symbol").alias("symbol"),
         "requested_at",
@@ -119,6 +122,25 @@ def _payload_order(requested_at: Column | str = "requested_at", payload_id: Colu
     return order_key((F.unix_micros(ra), 17), (unsigned_long(payload_id), 20))
 
 
+def check_payloads(payloads: DataFrame, path: str) -> DataFrame:
+    """Check every body once and store the outcome at ``path``, without the bodies.
+
+    Columns: ``payload_id, symbol, requested_at, resample_freq, http_status,
+    reason``; a null reason means that the response is good. Rejects, the
+    choice of fetches and the decoding of the chosen ones can all go by it.
+    """
+    payloads.select("payload_id", normalize_symbol("symbol").alias("symbol"), "requested_at", "resample_freq", "http_status", reject_reason().alias("reason")).write.parquet(path)
+    return payloads.sparkSession.read.parquet(path)
+
+
+def decode_latest_checked(payloads: DataFrame, checked: DataFrame, resample_freq: str = "120min") -> DataFrame:
+    """Elements of each symbol's latest good response, by what ``check_payloads`` found; no body is checked again."""
+    good = checked.where(F.col("reason").isNull() & (F.col("resample_freq") == resample_freq))
+    latest = good.groupBy("symbol").agg(F.max_by("payload_id", _payload_order()).alias("payload_id"))
+    # One row per symbol, so the bodies need no shuffle unless there are very many symbols.
+    return decode_elements(payloads.join(latest.select("payload_id"), "payload_id", "left_semi"), checked=True)
+
+
 def latest_payload_ids(payloads: DataFrame, resample_freq: str = "120min") -> DataFrame:
     """Per symbol, the id of its latest good response of one bar width.
 
@@ -161,6 +183,24 @@ def _timed_elements(body: Column) -> Column:
     return F.array_sort(F.filter(indexed, lambda x: x["ts"].isNotNull()))
 
 
+def fetched_bars(payloads: DataFrame, resample_freq: str = "120min") -> DataFrame:
+    """The bars of every good response of one bar width, one row per response and bar time.
+
+    Columns: ``symbol, ts``, the five price fields, ``payload_id, requested_at,
+    bar_index``. A response that repeats a bar inside itself is resolved without
+    a shuffle: its elements are sorted by ``(ts, position)`` inside the row that
+    holds the body, and an element is kept only when the next one has another
+    time.
+    """
+    sorted_rows = good_payloads(payloads, resample_freq).select(
+        normalize_symbol("symbol").alias("symbol"), "payload_id", "requested_at", _timed_elements(F.col("body")).alias("_t")
+    )
+    exploded = sorted_rows.select("symbol", "payload_id", "requested_at", "_t", F.posexplode("_t").alias("_p", "e"))
+    following = F.get(F.col("_t"), F.col("_p") + 1)["ts"]
+    last_per_time = exploded.where(following.isNull() | (following != F.col("e.ts")))
+    return last_per_time.select("symbol", "e.ts", *[f"e.{f}" for f in PRICE_FIELDS], "payload_id", "requested_at", "e.bar_index")
+
+
 def merge_fetches(payloads: DataFrame, resample_freq: str = "120min") -> DataFrame:
     """Merge every good response of one bar width into one bar per ``(symbol, ts)``.
 
@@ -168,42 +208,13 @@ def merge_fetches(payloads: DataFrame, resample_freq: str = "120min") -> DataFra
     then the last position in its array. Columns: ``symbol, ts``, the five
     price fields, ``payload_id, requested_at, bar_index``.
 
-    A response that repeats a bar inside itself is resolved without a
-    shuffle: its elements are sorted by ``(ts, position)`` inside the row that
-    holds the body, and an element is kept only when the next one has another
-    time. The per-key choice across responses is then a hash aggregate
-    ordered by a packed ``(requested_at, payload_id)`` key, so every map task
-    reduces its own fetches of a bar before anything is shuffled: the number
-    of versions of a bar grows with the number of fetches, the shuffle does
-    not.
+    The choice across responses is a hash aggregate ordered by a packed
+    ``(requested_at, payload_id)`` key, so every map task reduces its own
+    fetches of a bar before anything is shuffled: the number of versions of a
+    bar grows with the number of fetches, the shuffle does not.
     """
-    sorted_rows = good_payloads(payloads, resample_freq).select(
-        normalize_symbol("symbol").alias("symbol"),
-        "payload_id",
-        "requested_at",
-        _payload_order().alias("_order"),
-        _timed_elements(F.col("body")).alias("_t"),
-    )
-    exploded = sorted_rows.select(
-        "symbol", "payload_id", "requested_at", "_order", "_t", F.posexplode("_t").alias("_p", "e")
-    )
-    last_per_time = exploded.where(
-        F.get(F.col("_t"), F.col("_p") + 1)["ts"].isNull()
-        | (F.get(F.col("_t"), F.col("_p") + 1)["ts"] != F.col("e.ts"))
-    )
-    values = ["ts", *PRICE_FIELDS, "bar_index"]
-    flat = last_per_time.select(
-        "symbol", "payload_id", "requested_at", "_order", *[F.col(f"e.{v}").alias(v) for v in values]
-    )
-    return (
-        flat.groupBy("symbol", "ts")
-        .agg(
-            *[F.max_by(f, "_order").alias(f) for f in PRICE_FIELDS],
-            F.max_by("payload_id", "_order").alias("payload_id"),
-            F.max_by("requested_at", "_order").alias("requested_at"),
-            F.max_by("bar_index", "_order").alias("bar_index"),
-        )
-    )
+    bars = fetched_bars(payloads, resample_freq).withColumn("_order", _payload_order())
+    return bars.groupBy("symbol", "ts").agg(*[F.max_by(f, "_order").alias(f) for f in (*PRICE_FIELDS, "payload_id", "requested_at", "bar_index")])
 
 
 def infer_element_schema(payloads: DataFrame) -> DataFrame:

@@ -87,6 +87,18 @@ def replay(request) -> Response:
     return Response(status, request.recorded_body, at)
 
 
+def call_vendor(request, transport: Callable[..., Response], max_attempts: int = 3, backoff_seconds: float = 1.0) -> Iterator[tuple[int, pd.Timestamp, Response]]:
+    """Number, time and answer of every attempt: throttled, failed and unanswered calls are repeated after a growing pause."""
+    for attempt in range(1, max_attempts + 1):
+        now = pd.Timestamp.now(tz="UTC")
+        answer = transport(request)
+        yield attempt, now if answer.at is None else pd.Timestamp(answer.at, unit="us", tz="UTC"), answer
+        if answer.status is not None and answer.status not in RETRY_STATUSES:
+            return
+        if attempt < max_attempts:
+            time.sleep(backoff_seconds * 2 ** (attempt - 1))
+
+
 def plan_requests(
     instruments: DataFrame,
     next_start: DataFrame | None = None,
@@ -110,7 +122,8 @@ def plan_requests(
         start = F.coalesce(F.col("next_start_date"), start)
     ranges = listed.select("symbol", start.alias("first"), last.alias("last")).where("first <= last")
     if months:
-        steps = F.sequence(F.lit(0), F.floor(F.months_between("last", "first") / months).cast("int"))
+        # Whole months between two days can be one less than the ranges they need; a range too many is empty.
+        steps = F.sequence(F.lit(0), F.floor(F.months_between("last", "first") / months).cast("int") + 1)
         begins = ranges.select("symbol", "first", "last", F.explode(steps).alias("step"))
         begin, following = (F.add_months("first", (F.col("step") + k) * months) for k in (0, 1))
         ranges = begins.select("symbol", begin.alias("first"), F.least("last", F.date_sub(following, 1)).alias("last")).where("first <= last")
@@ -142,16 +155,9 @@ def fetch_responses(
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.itertuples(index=False):
-                for attempt in range(1, max_attempts + 1):
-                    now = pd.Timestamp.now(tz="UTC")
-                    answer = transport(request)
-                    at = now if answer.at is None else pd.Timestamp(answer.at, unit="us", tz="UTC")
+                for attempt, at, answer in call_vendor(request, transport, max_attempts, backoff_seconds):
                     row = (request.symbol, at, request.start_date, request.resample_freq, request.columns_requested, attempt, answer.status, answer.body)
                     yield pd.DataFrame([row], columns=_FETCHED).astype({"attempt": "int32", "http_status": "Int32"})
-                    if answer.status is not None and answer.status not in RETRY_STATUSES:
-                        break
-                    if attempt < max_attempts:
-                        time.sleep(backoff_seconds * 2 ** (attempt - 1))
 
     tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
     fetched = requests.repartition(tasks, "symbol", "start_date").mapInPandas(call, _FETCH_SCHEMA)

@@ -94,45 +94,41 @@ def merge_into_partitioned(
     order: Column,
     partition_by: Sequence[str],
 ) -> list[tuple]:
-    """Upsert ``updates`` into the partitioned dataset at ``path``.
+    """Upsert ``updates``, which has one row per ``key``, into the partitioned dataset at ``path``.
 
-    For every ``key`` the row with the greatest ``order`` (an expression over
-    the dataset's own columns) among the stored and the new rows is kept.
-    Only partitions that hold a changed row are rewritten, with dynamic
+    For every ``key`` the row with the greater ``order`` (a number of at most
+    37 digits, from the dataset's own columns) of the stored and the new row is
+    kept. Only partitions that hold a changed row are rewritten, with dynamic
     partition overwrite; the others keep their files untouched. Merging the
     same updates twice changes nothing. Returns the rewritten partitions.
 
-    The merged rows are checkpointed (to the session's checkpoint directory),
-    so the write never reads the files it replaces; the updates are too, if
-    there is a stored dataset to look them up in. The set of touched partitions is collected
-    to the driver; it is bounded by the partitioning (months of history),
-    not by the data volume.
+    The first merge writes the updates as they are. Later ones checkpoint the
+    updates and the merged rows (to the session's checkpoint directory), so the
+    write never reads the files it replaces. The set of touched partitions is
+    collected to the driver; it is bounded by the partitioning (months of
+    history), not by the data volume.
     """
     cols = [f.name for f in schema.fields]
-    values = [c for c in cols if c not in key]
-    rows = updates.select(*cols, F.lit(0).alias("_stored"))
-    stored = try_read_parquet(spark, path, schema)
-    if stored is not None:
-        rows = materialize(rows)
-        touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
-        if not touched:
-            return []
-        rows = rows.unionByName(stored.where(_partition_filter(touched, partition_by)).select(*cols, F.lit(1).alias("_stored")))
-    # Between equal versions the stored one wins, so a repeated merge finds nothing new.
-    merged = materialize(
-        rows.withColumn("_order", F.struct(order.alias("order"), F.col("_stored").alias("stored")))
-        .groupBy(*key)
-        .agg(*[F.max_by(c, "_order").alias(c) for c in (*values, "_stored")])
-    )
-    rewrite = [tuple(r) for r in merged.where("_stored = 0").select(*partition_by).distinct().collect()]
-    if not rewrite:
+    updates, stored = updates.select(*cols), try_read_parquet(spark, path, schema)
+    if stored is None:
+        _write_partitions(updates, path, partition_by)
+        return [tuple(r) for r in read_parquet(spark, path, schema).select(*partition_by).distinct().collect()]
+    rows = materialize(updates.withColumn("_new", F.lit(1)))
+    touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+    if not touched:
         return []
-    merged = merged.select(*cols)
-    out = merged.where(_partition_filter(rewrite, partition_by)).hint("rebalance", *partition_by)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    rows = rows.unionByName(stored.where(_partition_filter(touched, partition_by)).withColumn("_new", F.lit(0)))
+    # Between equal versions the stored one wins, so a repeated merge finds nothing new.
+    place = (order.cast("decimal(38,0)") * 2 - F.col("_new")).cast("decimal(38,0)")
+    values = [c for c in cols if c not in key]
+    merged = materialize(rows.withColumn("_order", place).groupBy(*key).agg(*[F.max_by(c, "_order").alias(c) for c in (*values, "_new")]))
+    rewrite = [tuple(r) for r in merged.where("_new = 1").select(*partition_by).distinct().collect()]
+    if rewrite:
+        _write_partitions(merged.where(_partition_filter(rewrite, partition_by)).select(*cols), path, partition_by)
     return rewrite
+
+
+def _write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` has rows for."""
+    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)

@@ -26,7 +26,8 @@ from barlytics.sources.tables import FILES_PER_BATCH, stream_table
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Start a query that gives each micro-batch and its id to ``handler``."""
     return (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -60,7 +61,7 @@ def decode_payload_stream(
             batch.unpersist()
 
     stream = stream_table(spark, source, PAYLOAD_SCHEMA, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, trigger, "decode_payloads")
+    return start_batches(stream, handle, checkpoint, trigger, "decode_payloads")
 
 
 def merge_payload_stream(
@@ -94,7 +95,7 @@ def merge_payload_stream(
             batch.unpersist()
 
     stream = stream_table(spark, source, PAYLOAD_SCHEMA, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, trigger, "merge_payloads")
+    return start_batches(stream, handle, checkpoint, trigger, "merge_payloads")
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from compare import duckdb_result
+
 from barlytics.plans import bar_queries as bq
 from barlytics.plans import print_queries as tq
 
@@ -54,3 +56,19 @@ def test_text_profile_parses_to_typed_profile(spark, data_root):
                 assert text[stat][field] is None
             else:
                 assert math.isclose(float(text[stat][field]), row[key], rel_tol=1e-9)
+
+
+def test_activity_of_periods_is_close_to_exact(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    got = {(r["period"], str(r["period_start"])): r for r in tq.activity_by_period(spark, tables_dir).collect()}
+    exact = duckdb_result(
+        tables_dir,
+        """SELECT period, CAST(date_trunc(period, ts) AS DATE) AS period_start, count(*) AS ticks, count(DISTINCT symbol) AS symbols, list(size ORDER BY size) AS sizes
+        FROM (SELECT DISTINCT tick_id, symbol, ts, size FROM ticks), (VALUES ('month'), ('year')) p(period) GROUP BY ALL""",
+    )
+    assert len(got) == len(exact)
+    for r in exact.itertuples():
+        found, sizes = got[r.period, str(r.period_start)], [int(s) for s in r.sizes if s == s and s is not None]
+        assert found["ticks"] == r.ticks and abs(found["symbols"] - r.symbols) <= 0.05 * r.symbols
+        ranks = [k for k, size in enumerate(sizes, 1) if size == found["median_size"]]
+        assert min(abs(k - -(-len(sizes) // 2)) for k in ranks) <= 0.02 * len(sizes)

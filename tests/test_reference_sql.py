@@ -53,6 +53,14 @@ CASES = {
     "publish_total_return": (pq.publish_total_return, pq.PUBLISH_TOTAL_RETURN_SQL),
     "publish_all_from_one_fetch": (pq.publish_all_from_one_fetch, pq.PUBLISH_ALL_FROM_ONE_FETCH_SQL),
     "resume_payload_ingest": (sq.resume_payload_ingest, pq.UPSERT_BARS_FROM_PAYLOADS_SQL),
+    "load_inferred_records": (pq.load_inferred_records, pq.LOAD_INFERRED_RECORDS_SQL),
+    "publish_bar_history": (pq.publish_bar_history, pq.PUBLISH_BAR_HISTORY_SQL),
+    "fill_session_bars": (bq.fill_session_bars, bq.FILL_SESSION_BARS_SQL),
+    "prints_with_last_bar": (bq.prints_with_last_bar, bq.PRINTS_WITH_LAST_BAR_SQL),
+    "return_correlations": (tq.return_correlations, tq.RETURN_CORRELATIONS_SQL),
+    "quarantine_outlier_prints": (tq.quarantine_outlier_prints, tq.QUARANTINE_OUTLIER_PRINTS_SQL),
+    "stream_feed_outages": (sq.stream_feed_outages, sq.STREAM_FEED_OUTAGES_SQL),
+    "stream_check_bars": (sq.stream_check_bars, sq.STREAM_CHECK_BARS_SQL),
     "dedupe_ticks": (tq.dedupe_ticks, tq.DEDUPE_TICKS_SQL),
     "quarantine_bad_ticks": (tq.quarantine_bad_ticks, tq.QUARANTINE_BAD_TICKS_SQL),
     "resample_ohlcv": (tq.resample_ohlcv, tq.RESAMPLE_OHLCV_SQL),

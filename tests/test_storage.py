@@ -1,10 +1,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
-from barlytics.plans.publish import MERGED_BAR_SCHEMA, merge_payloads_into, publish_bars, read_merged_bars
+from barlytics.plans import publish
+from barlytics.plans.publish import MERGED_BAR_SCHEMA, PUBLISHED_BAR_SCHEMA, merge_payloads_into, publish_bars, read_merged_bars
 from barlytics.schema import PAYLOAD_SCHEMA
+from barlytics.sources.releases import new_release, read_release
 from barlytics.sources.storage import overwrite_parquet, read_parquet
 
 T0 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
@@ -55,4 +58,27 @@ def test_publish_bars_rerun_and_empty(spark, scratch):
         raise AssertionError("publishing nothing must fail")
     except RuntimeError:
         pass
-    assert len(read_parquet(spark, os.path.join(out, "bars"), publish_bars.__globals__["PUBLISHED_BAR_SCHEMA"]).collect()) == 2
+    assert read_release(spark, out, "bars", PUBLISHED_BAR_SCHEMA).count() == 2
+
+
+def test_a_job_that_stops_while_writing_leaves_the_last_release(spark, scratch, monkeypatch):
+    out = os.path.join(scratch, "pub")
+    publish_bars(spark, spark.createDataFrame([payload(1, [("2021-01-04T14:00:00Z", 1)])], PAYLOAD_SCHEMA), out)
+    later = spark.createDataFrame([payload(2, [("2021-01-05T14:00:00Z", 2)], minutes=5)], PAYLOAD_SCHEMA)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publish, "publish_release", stop)
+        with pytest.raises(KeyboardInterrupt):
+            publish_bars(spark, later, out)
+    assert [r["close"] for r in read_release(spark, out, "bars", PUBLISHED_BAR_SCHEMA).collect()] == [1.0]
+    publish_bars(spark, later, out)
+    assert [r["close"] for r in read_release(spark, out, "bars", PUBLISHED_BAR_SCHEMA).collect()] == [2.0]
+
+
+def test_nothing_is_published_before_the_first_release(spark, scratch):
+    spark.range(1).write.parquet(f"{new_release(scratch)}/bars")
+    with pytest.raises(FileNotFoundError):
+        read_release(spark, scratch, "bars", PUBLISHED_BAR_SCHEMA)

@@ -9,6 +9,7 @@ from barlytics.sources.payloads import merge_fetches
 from barlytics.sources.tables import read_table
 from barlytics.streaming.payloads import merge_payload_stream, read_rejects
 from barlytics.schema import PRINT_SCHEMA
+from barlytics.streaming import watch
 from barlytics.streaming.prints import bar_stream, close_open_bars, dedupe_print_stream
 
 
@@ -63,3 +64,28 @@ def test_every_print_is_in_a_bar_or_set_aside(spark, scratch):
     counts = {r["ts"].hour: r["ticks"] for r in emitted.unionByName(closed).collect()}
     assert counts == {10: 4, 14: 1, 18: 1}
     assert [r["tick_id"] for r in spark.read.parquet(f"{run}/late").collect()] == [times.index(("10:20", "12:11"))]
+
+
+def test_outages_and_bar_checks_resume_in_any_order(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    prints, bars = read_table(spark, tables, "ticks"), read_table(spark, tables, "bars")
+    instruments = read_table(spark, tables, "instruments")
+    # The same feeds twice: as one file, and as shuffled pieces between which the jobs stop.
+    for name, pieces in (("whole", 1), ("cut", 3)):
+        run = os.path.join(scratch, name)
+        parts = zip(prints.randomSplit([1.0] * pieces, seed=3), bars.randomSplit([1.0] * pieces, seed=4))
+        for k, (some_prints, some_bars) in enumerate(parts):
+            some_prints.write.parquet(f"{run}/ticks/{k}")
+            some_bars.write.parquet(f"{run}/bars/{k}")
+            queries = [
+                watch.receipt_stream(spark, f"{run}/ticks/*", run, f"{run}/ck/a", max_files_per_trigger=2),
+                *watch.bar_check_streams(spark, f"{run}/bars/*", f"{run}/ticks/*", instruments, f"{run}/check", f"{run}/ck/b", max_files_per_trigger=2),
+            ]
+            for query in queries:
+                query.awaitTermination()
+    whole, cut = (os.path.join(scratch, name) for name in ("whole", "cut"))
+    outages = watch.read_outages(spark, whole)
+    assert outages.count() > 0 and not differences(rows(watch.read_outages(spark, cut).toPandas()), rows(outages.toPandas()))
+    checked = watch.read_checked_bars(spark, f"{whole}/check")
+    assert checked.where("prints > 0").count() > 0
+    assert not differences(rows(watch.read_checked_bars(spark, f"{cut}/check").toPandas()), rows(checked.toPandas()))
