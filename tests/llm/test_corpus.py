@@ -136,6 +136,62 @@ def test_a_few_texts_and_short_lines_are_enough(spark):
     assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == own
 
 
+MENU = "Home\nNews\nOur products\nPrices\nJobs\nAbout us\nContact\nSite map\n{}\nAll rights reserved by the owner of this fine web site"
+
+
+def test_thin_pages_lose_their_menu_and_named_fields_their_line(spark):
+    own = [prose(k, 12) for k in range(60)]
+    pages = [MENU.format(t) for t in own]
+    names = ["".join(chr(97 + k // 26**i % 26) for i in range(3)).title() for k in range(60)]
+    posts = [f"Posted by {name} in the public forum\n{prose(100 + k, 30)}" for k, name in enumerate(names)]
+    assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, pages + posts)).collect())] == own + [t.split("\n")[1] for t in posts]
+
+
+def dropped_lines(texts):
+    """What ``drop_recurring_lines`` leaves, worked out line by line."""
+
+    def parse(line):
+        tokens = re.sub(r"(?<![^ \n])[^ \n0-9]*[0-9][^ \n]*", "<*>", line).strip(" \t\r").split(" ")
+        n = len(tokens)
+        if not any(c.isalpha() for t in tokens for c in t):
+            return n, {}
+        found = {tuple(tokens): n}
+        for k in range(1, 4 if n >= 4 and "<*>" not in tokens else 0):
+            a, b = -(-k * n // 4), -(-(k + 1) * n // 4)
+            found[(k, *tokens[:a], *[None] * (b - a), *tokens[b:])] = n - -(-n // 4) - 1
+        return n, found
+
+    parsed = {t: [parse(line) for line in t.split("\n")] for t in texts}
+    different = {tuple(tuple(found) for _, found in lines): t for t, lines in parsed.items()}.values()
+    counts = Counter(x for t in different for x in {x for _, found in parsed[t] for x in found})
+    own = []
+    for t in different:
+        common = sum(len(line) for line, (n, found) in zip(t.split("\n"), parsed[t]) if n >= 8 and any(counts[x] > 1 for x in found))
+        own += [t] if common <= 0.5 * len(t) else []
+    counts = Counter(x for t in own for x in {x: e for _, found in parsed[t] for x, e in found.items()}.items())
+    gone = {x for (x, evidence), count in counts.items() if count >= max(3, len(different) / 50.0 ** min(evidence, 15))}
+    return ["\n".join(line for line, (_, found) in zip(t.split("\n"), parsed[t]) if not gone & set(found)) for t in texts]
+
+
+def test_recurring_lines_equal_a_plain_search(spark):
+    r, texts = random.Random(8), []
+    lines = [prose(2000 + k, r.randrange(1, 14)) for k in range(60)]
+    for k in range(250):
+        picked = [" ".join(r.choice(WORDS) if r.random() < 0.08 else w for w in line.split(" ")) for line in r.choices(lines, k=r.randrange(5))]
+        made = picked + [prose(3000 + 9 * k + i, r.randrange(1, 30)) for i in range(r.randrange(5))]
+        r.shuffle(made)
+        texts.append("\n".join(made))
+    assert [r["text"] for r in sorted(drop_recurring_lines(docs(spark, texts)).collect())] == dropped_lines(texts)
+
+
+def test_line_dedup_with_shared_keys_and_clashing_names(spark):
+    texts = [f"Page {k} of this fine web site\n{prose(k, 20)}" for k in range(6)] + [None, ""]
+    rows = spark.createDataFrame([(1, t, "a", "b", k) for k, t in enumerate(texts)], "doc_id long, text string, _id string, going string, line long")
+    out = sorted(drop_recurring_lines(rows).collect(), key=lambda r: r["line"])
+    assert out[0].asDict().keys() == dict(rows.dtypes).keys() and out[0]["going"] == "b"
+    assert [r["text"] for r in out] == [t and t.split("\n")[1] for t in texts[:6]] + [None, ""]
+
+
 def test_leaked_items_are_found_and_others_not(spark):
     items = [(k, prose(1000 + k, 40)) for k in range(5)] + [(9, None), (10, "one two"), (None, prose(1, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
