@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 ATTRIBUTE = r"""(?:=[^\s/>=]*+|[^\s/>=]++)(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+"""
 TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)(?:>|\Z)", re.DOTALL)
 HIDING = re.compile(r"""(?:^|[\s"'])hidden(?=[\s=/]|$)(?!\s*=\s*["']?until-found)|style\s*=\s*(["'])[^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+OPEN = re.compile(r"""(?:^|[\s"'/])open(?=[\s=/]|$)""", re.IGNORECASE)
+SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,4})""", re.IGNORECASE)
+# Table lines up to this length widen their column.
+WIDEST_ALIGNED = 40
+# What a cell can span in HTML.
+MOST_COLUMNS = 1000
 START_NUMBER = re.compile(r"""start\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\r\n\f]+")
 
@@ -46,7 +53,9 @@ ENDS = {
     "tfoot": (ROWS | CELLS | GROUPS, {"table"}),
     "body": ({"head"}, {"table"}),
 } | {tag: ({"p"}, {"td", "th", "table", "caption", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "option", "tr", "caption", "body", "html"}}
-WIDEST_ALIGNED = 40
+
+
+FOLDED = "folded"
 
 
 class Flow:
@@ -78,18 +87,37 @@ class Flow:
         return "".join(self.pieces).strip("\n")
 
 
-def lay_out_table(rows: list[list[str]]) -> str:
-    """Cells in columns two spaces apart; cells over WIDEST_ALIGNED characters don't widen their column."""
+def lay_out_table(rows: list[list[tuple[str, int]]]) -> str:
+    """Cells, each with the number of columns that it spans, in columns two spaces apart.
+
+    Lines over WIDEST_ALIGNED characters don't widen their column. The cell after
+    one that is too wide for its columns goes on the next line, in its own column.
+    """
     widths: dict[int, int] = {}
+    placed = []
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max([widths.get(k, 0), *(len(line) for line in cell.split("\n") if len(line) <= WIDEST_ALIGNED)])
-    lines = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for i in range(max(map(len, cells), default=0)):
-            lines.append("  ".join((c[i] if i < len(c) else "").ljust(widths[k]) for k, c in enumerate(cells)).rstrip())
-    return "\n".join(line for line in lines if line)
+        at, cells = 0, []
+        for cell, span in row:
+            cells.append((at, at + span, cell.split("\n")))
+            at += span
+        placed.append(cells)
+    # Narrow cells first, so that wide ones know what room they have.
+    for a, b, lines in sorted((cell for cells in placed for cell in cells), key=lambda c: c[1] - c[0]):
+        room = sum(widths.get(k, 0) + 2 for k in range(a, b - 1))
+        widths[b - 1] = max([widths.get(b - 1, 0), *(len(line) - room for line in lines if len(line) <= WIDEST_ALIGNED)])
+    begins = list(accumulate((widths.get(k, 0) + 2 for k in range(max(widths, default=0) + 1)), initial=0))
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for a, _, lines in cells:
+                if i < len(lines) and lines[i]:
+                    if line and len(line) + 2 > begins[a]:
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(begins[a]) + lines[i]
+            out.append(line.rstrip())
+    return "\n".join(line for line in out if line)
 
 
 class Page:
@@ -98,6 +126,7 @@ class Page:
     def __init__(self):
         # Open elements as (tag, hidden), the flows of open cells, the rows of open tables, the counters of open lists.
         self.open, self.flows, self.tables, self.lists = [("", False)], [Flow()], [], []
+        self.spans: list[int] = []
         self.count: dict[str, int] = {}
 
     def close(self, tags: set[str], within: set[str]) -> None:
@@ -124,7 +153,11 @@ class Page:
             self.end_head()
         if tag in ENDS:
             self.close(*ENDS[tag])
-        hidden = self.open[-1][1] or tag in UNSEEN or ("hidden" in attributes.lower() or "none" in attributes.lower()) and bool(HIDING.search(attributes))
+        # Of details that are not open, only the summary shows.
+        hidden = self.open[-1][1] and not (self.open[-1][1] == FOLDED and tag == "summary")
+        hidden = hidden or tag in UNSEEN or tag == "dialog" and not OPEN.search(attributes) or ("hidden" in attributes.lower() or "none" in attributes.lower()) and bool(HIDING.search(attributes))
+        if tag == "details" and not hidden and not OPEN.search(attributes):
+            hidden = FOLDED
         flow = self.flows[-1]
         if not hidden:
             if tag == "br":
@@ -152,6 +185,8 @@ class Page:
             self.tables[-1].append([])
         elif self.tables and tag in CELLS:
             self.flows.append(Flow())
+            span = SPAN.search(attributes)
+            self.spans.append(min(max(int(span[1]), 1), MOST_COLUMNS) if span else 1)
 
     def end(self, tag: str, hidden: bool) -> None:
         self.count[tag] -= 1
@@ -161,7 +196,7 @@ class Page:
             cell = self.flows.pop().text()
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(cell)
+            self.tables[-1][-1].append((cell, self.spans.pop()))
         elif tag == "table":
             flow, shown = self.flows[-1], lay_out_table(self.tables.pop())
             flow.end_line(2)

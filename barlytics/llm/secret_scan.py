@@ -34,6 +34,9 @@ BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
 LEAST_ENCODED = 40
 ENCODED = re.compile(rf"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)n)|(?<=\\n))([A-Za-z0-9+/]{{{LEAST_ENCODED},}}(?:(?:{BREAK.pattern})[A-Za-z0-9+/]+)*)={{0,2}}")
 PADDING = re.compile("={0,2}")
+PRIVATE = b"openssh-key-v1\0"
+# Fields of a public OpenSSH key, its name included, by how the name begins.
+PUBLIC_FIELDS = {b"ssh-ed25519": 2, b"ssh-rsa": 3, b"ssh-dss": 5, b"ecdsa-sha2-": 3, b"sk-ssh-ed25519": 3, b"sk-ecdsa-sha2-": 4}
 # Characters that are enough to see what a key begins with.
 HEADER = 1000
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
@@ -74,14 +77,29 @@ def is_der_key(data: bytes) -> bool:
     return len(tags) >= 2 and tags[0] in (0x02, 0x30) and all(t in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1) for t in tags)
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or a public one: fields that each begin with their length."""
-    at = len(b"openssh-key-v1\0") if data.startswith(b"openssh-key-v1\0") else 0
-    if at + 4 > len(data):
-        return False
-    size = int.from_bytes(data[at : at + 4], "big")
-    name = data[at + 4 : at + 4 + size]
-    return at + 4 + size < len(data) and (at > 0 or name.startswith((b"ssh-", b"ecdsa-sha2-")))
+def _fields_end(data: bytes, at: int, number: int) -> int | None:
+    """Where ``number`` fields, each after its length in four bytes, end; None if they don't fit into ``data``."""
+    for _ in range(number):
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at if at <= len(data) else None
+
+
+def openssh_end(data: bytes) -> int | None:
+    """Length of the OpenSSH key that ``data`` begins with, None if it begins with none.
+
+    A public key has a fixed number of fields for its type. A private one has
+    three fields, a number of keys, a field for each public key and one for the
+    private ones.
+    """
+    if data.startswith(PRIVATE):
+        count = _fields_end(data, len(PRIVATE), 3)
+        number = int.from_bytes(data[count : count + 4], "big") if count and count + 4 <= len(data) else 0
+        return _fields_end(data, count + 4, number + 1) if 1 <= number <= 64 else None
+    name = data[4 : 4 + int.from_bytes(data[:4], "big")] if data[:2] == b"\0\0" else b""
+    fields = next((n for kind, n in PUBLIC_FIELDS.items() if name.startswith(kind)), None)
+    return _fields_end(data, 0, fields) if fields else None
 
 
 def is_token_header(part: str) -> bool:
@@ -94,7 +112,7 @@ def is_token_header(part: str) -> bool:
 
 
 def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of every key in base64. A key begins with a line; a DER key ends where its own length says."""
+    """Kind, start and end of every key in base64. A key begins with a line and ends where its own lengths say."""
     for run in ENCODED.finditer(text):
         breaks = list(BREAK.finditer(text, run.start(1), run.end(1)))
         lines = list(zip([run.start(1), *(b.end() for b in breaks)], [*(b.start() for b in breaks), run.end(1)]))
@@ -107,14 +125,15 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
             left = len(joined) - offset
             header = _base64(joined[offset : offset + min(HEADER, left // 4 * 4)])
             outer = _der_end(header, 0, left * 3 // 4) if header[:1] == b"\x30" else None
-            size = -(-outer[1] * 4 // 3) if outer else 0
-            if outer and is_der_key(_base64(joined[offset : offset + size])[: outer[1]]):
-                free = offset + size
+            kind, length = "der", outer[1] if outer else None
+            if outer and not is_der_key(_base64(joined[offset : offset - (-length * 4 // 3)])[:length]):
+                continue
+            if header.startswith(PRIVATE) or header[:3] == b"\0\0\0":
+                kind, length = "openssh", openssh_end(_base64(joined[offset : offset + left - (left % 4 == 1)]))
+            if length:
+                free = offset - (-length * 4 // 3)
                 last = bisect_right(offsets, free - 1) - 1
-                yield "der", start, PADDING.match(text, lines[last][0] + free - offsets[last]).end()
-            elif is_openssh_key(header):
-                yield "openssh", start, run.end()
-                break
+                yield kind, start, PADDING.match(text, lines[last][0] + free - offsets[last]).end()
 
 
 def findings(text: str) -> list[tuple[str, int, int]]:
@@ -132,7 +151,7 @@ def findings(text: str) -> list[tuple[str, int, int]]:
         data = bytes.fromhex(m[0])
         if is_der_key(data):
             found.append(("der", m.start(), m.end()))
-        elif is_openssh_key(data):
+        elif openssh_end(data) == len(data):
             found.append(("openssh", m.start(), m.end()))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

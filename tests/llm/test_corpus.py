@@ -234,6 +234,36 @@ def test_keys_end_where_their_length_says():
     assert [f[0] for f in findings(f"{short}\n{short}\nend")] == ["der", "der"]
 
 
+def test_openssh_keys_end_with_their_fields():
+    # Made-up keys: fields after their lengths, filled with one letter.
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    public = field(b"ssh-ed25519") + field(b"k" * 32)
+    private = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big") + field(public) + field(b"p" * 900)
+    keys = [b64encode(k).decode() for k in (public, field(b"ssh-rsa") + field(b"\1\0\1") + field(b"n" * 257), private)]
+    for text in ("\n".join(keys[:1] * 2), "\n".join(f"{name} {key}" for name, key in zip(("ssh-ed25519", "ssh-rsa"), keys)), "\n".join([*keys, "This is text", keys[0]])):
+        found = [text[a:b] for kind, a, b in findings(text) if kind == "openssh"]
+        assert found == [key for key in re.findall(r"[A-Za-z0-9+/]{60,}={0,2}", text)]
+    wrapped = "\n".join(re.findall(".{1,70}", keys[2]))
+    assert [wrapped[a:b] for kind, a, b in findings(wrapped + "\nend") if kind == "openssh"] == [wrapped]
+    assert not [f for f in findings(b64encode(private[:-1]).decode()) if f[0] == "openssh"]
+
+
+def test_plain_secrets_equal_their_patterns(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    patterns = [("assign", r"""(?ai:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    texts = dict(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect())
+    for r in queries.secret_spans(spark, tables).collect():
+        spans = [(m.start(), k, f"{kind}:{m.start()}:{m.end()}") for k, (kind, pattern, least) in enumerate(patterns) for m in re.finditer(pattern, texts[r["doc_id"]] or "") if len(m[1]) >= least]
+        assert r["base_sha256"] == hashlib.sha256(",".join(s for _, _, s in sorted(spans)).encode()).hexdigest()
+
+
+def test_folded_parts_are_hidden_and_wide_cells_keep_the_columns():
+    page = "<dialog>no<p>no</dialog>a<dialog open>b</dialog><details>no<summary>c</summary>no<p>no</p></details><details open><summary>d</summary>e</details>f"
+    assert visible_text(page).split() == ["a", "b", "c", "d", "e", "f"]
+    table = "<table><tr><td colspan=2>both<td>x<tr><td>a<td>bb<td>y<tr><td>{}<td>q<td>z</table>".format("w" * 50)
+    assert visible_text(table) == "both   x\na  bb  y\n" + "w" * 50 + "\n   q   z"
+
+
 def test_page_text_keeps_the_layout():
     page = "<title>no</title><p>One <b>two</b>\n three<p>Four<br>five<ul><li>a<li>b</ul><table><tr><th>Name<th>Qty<tr><td>Fig &amp; pear<td>12</table><p hidden>no</p><script>'<p>'</script>"
     assert visible_text(page) == "One two three\n\nFour\nfive\n\n- a\n- b\n\nName        Qty\nFig & pear  12"
