@@ -157,14 +157,18 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     A byte goes if a LENGTH-byte string that covers it also starts in a
     document with a smaller id. Documents are judged as they came, not by what
     is left of others. Null texts count as empty; rows without an id stay
-    whole. Other columns are ignored.
+    whole. Different texts that share an id are documents of their own, in order
+    of their digests. Other columns are ignored.
     """
 
     def per_text(function, kind: str, *columns: str):
         # Spark repeats a deterministic function for every column that uses its result.
         return F.arrow_udf(function, kind).asNondeterministic()(*columns)
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts, name = docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id"
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    if not texts.where("id IS NOT NULL").groupBy("id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least < most").isEmpty():
+        texts, name = texts.withColumn("id", F.when(F.col("id").isNotNull(), F.struct("id", digest.alias("digest")))), "id.id"
     originals = texts.where("id IS NOT NULL").groupBy(F.md5("text")).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("original")).distinct()
     # Everything is joined to the texts by id from the left, so that Spark shuffles them once.
     texts = texts.join(originals, "id", "left").withColumn("copy", F.col("id").isNotNull() & F.col("original").isNull())
@@ -182,4 +186,4 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     suffixes = places.select("id", "value", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(F.substring("passage", F.col("at") + 1, LENGTH)).alias("code"))
     repeated = suffixes.withColumn("low", F.min("id").over(Window.partitionBy("value", "code"))).where("low < id").groupBy("id").agg(F.collect_list("start").alias("suffixes"))
     removed = per_text(_removed, REMOVED_TYPE, "text", "copy", "runs", "suffixes")
-    return with_runs.join(repeated, "id", "left").select(F.col("id").alias(key), removed.alias("r")).select(key, "r.*")
+    return with_runs.join(repeated, "id", "left").select(F.col(name).alias(key), removed.alias("r")).select(key, "r.*")

@@ -214,6 +214,17 @@ def test_repeated_passages_equal_all_substrings(spark):
         assert r["kept"] == bytes(b for i, b in enumerate(data) if i not in gone) and r["n_removed"] == len(gone)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    passage = prose(1, 15)
+    texts = [(1, passage + prose(2, 9)), (1, "y " + passage), (2, passage), (2, None), (None, passage), (3, prose(4, 20)), (3, prose(4, 20))]
+    rows = remove_repeated(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in rows)
+    whole = {(i or 0, len(t or "")) for i, t in texts}
+    assert len(rows) == len(texts) and {(i, n) for i, n, _ in left} == whole
+    assert [gone > 0 for i, _, gone in left if i == 1].count(True) == 1
+    assert [gone for i, n, gone in left if i == 2] == [0, len(passage)] and all(gone == 0 for i, _, gone in left if i in (0, 3))
+
+
 def test_secrets_need_the_right_structure():
     # Made-up credentials: a signed token with a header, and a DER sequence of two numbers.
     header = urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
