@@ -33,7 +33,7 @@ RUNNING = 8
 
 
 def parsed_lines(text: Column) -> Column:
-    """For each line its ``share`` of the text's characters if it is running text, else 0, and its ``templates`` as numbers."""
+    """For each line its ``size`` in characters if it is running text, else 0, and its ``templates`` as numbers."""
     masked = F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n")
     words = F.transform(masked, lambda line: F.when(line.rlike(r"\p{L}"), F.split(F.trim(line, F.lit(" \t\r")), " ")))
 
@@ -54,19 +54,20 @@ def parsed_lines(text: Column) -> Column:
         return F.when((line["n"] >= PARTS) & ~line["numbers"], F.concat(whole, F.array(*[template(line, k) for k in range(1, PARTS)]))).when(line.isNotNull(), whole)
 
     kinds = F.transform(F.transform(words, parts), lambda line: F.struct((F.coalesce(line["n"], F.lit(0)) >= RUNNING).alias("running"), templates(line).alias("templates")))
-    sizes = F.transform(F.split(text, "\n"), lambda line: F.try_divide(F.length(line), F.length(text)))
-    return F.zip_with(kinds, sizes, lambda kind, size: F.struct(F.when(kind["running"], size).otherwise(0.0).cast("float").alias("share"), kind["templates"].alias("templates")))
+    sizes = F.transform(F.split(text, "\n"), F.length)
+    return F.zip_with(kinds, sizes, lambda kind, size: F.struct(F.when(kind["running"], size).otherwise(0).alias("size"), kind["templates"].alias("templates")))
 
 
 def recurring_templates(parsed: DataFrame, min_texts: int, max_share: float) -> DataFrame:
-    """Templates that are boilerplate, from rows of ``lines``."""
-    texts = materialize(parsed.select(F.xxhash64("lines.templates").alias("text"), "lines").dropDuplicates(["text"]))
+    """Templates that are boilerplate, from rows of ``lines`` and ``total``, the characters of the text."""
+    texts = materialize(parsed.select(F.xxhash64("lines.templates").alias("text"), "lines", "total").dropDuplicates(["text"]))
     every = F.array_distinct(F.flatten(F.filter("lines.templates", lambda t: t.isNotNull())))
     shared = materialize(texts.select(F.explode(every).alias("template")).groupBy("template").count().where(F.col("count") >= 2).select("template"))
-    lines = texts.select("text", F.posexplode("lines").alias("place", "line")).select("text", "place", "line.share", F.explode("line.templates").alias("template"))
+    share = F.try_divide(F.col("line.size"), F.col("total")).cast("float").alias("share")
+    lines = texts.select("text", "total", F.posexplode("lines").alias("place", "line")).select("text", "place", share, F.explode("line.templates").alias("template"))
     in_common = lines.join(shared, "template").groupBy("text").agg(F.collect_set(F.struct("place", "share")).alias("shares"), F.collect_set("template").alias("templates"))
-    share = F.aggregate("shares", F.lit(0.0), lambda a, line: a + line["share"])
-    own = in_common.where(share <= max_share).select(F.explode("templates").alias("template"))
+    in_all = F.aggregate("shares", F.lit(0.0), lambda a, line: a + line["share"])
+    own = in_common.where(in_all <= max_share).select(F.explode("templates").alias("template"))
     by_chance = texts.count() / F.pow(F.lit(float(TEXTS_PER_TOKEN)), F.col("template").bitwiseAND(F.lit(MOST_EVIDENCE)))
     return own.groupBy("template").count().where(F.col("count") >= F.greatest(F.lit(float(min_texts)), by_chance)).select("template")
 
@@ -81,7 +82,7 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, max_share: float =
     dropped (an existing one of that name is replaced).
     """
     code = F.xxhash64(text)
-    parsed = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), code.alias("code"), parsed_lines(F.col(text)).alias("lines")))
+    parsed = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), code.alias("code"), parsed_lines(F.col(text)).alias("lines"), F.length(text).alias("total")))
     recurring = materialize(recurring_templates(parsed, min_texts, max_share))
     lines = parsed.select("id", "code", F.posexplode("lines.templates").alias("line", "templates")).select("id", "code", "line", F.explode("templates").alias("template"))
     going = lines.join(recurring, "template").groupBy("id", "code").agg(F.collect_set("line").alias("going"))
