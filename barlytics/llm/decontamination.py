@@ -6,23 +6,29 @@ share a word shingle gets a SimHash fingerprint. Fingerprints are looked up by
 most a few, so looking up the near values of every block misses none. Exact
 similarity of the weighted shingles decides.
 
-Windows without a shared shingle have no similarity and are not looked at.
+Windows without a shared shingle have no similarity and are not looked at. An
+item of fewer than WIDTH words is a single shingle, its whole sequence, which
+a window either is or is not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.words import mix, shingle_hashes, slices, spread, word_hashes
+from barlytics.workspace import materialize
 
 WIDTH = 5
 RADIUS = 23
 BLOCKS = 8
-# Items looked for in one function; a larger benchmark is taken in several blocks.
-ITEMS_AT_ONCE = 20_000
+# Bytes of item texts looked for in one pass; a larger benchmark takes several passes over the documents.
+BLOCK_BYTES = 16_000_000
 MATCH_TYPE = "array<struct<item:bigint,first_word:bigint,similarity:double>>"
 
 
@@ -42,10 +48,17 @@ class Items:
 
     def __init__(self, ids: list[int], texts: list[str]):
         parts = []
+        self.short: dict[int, dict[int, list[int]]] = {}
         for part in slices(pa.array(texts, type=pa.string()), lower=True):
             words, owner, _ = word_hashes(part)
             shingles, first = shingle_hashes(words, owner, WIDTH)
             parts.append((shingles, owner[first] + part.first))
+            n_words = np.bincount(owner, minlength=len(part))
+            for width in range(1, WIDTH):
+                whole, first = shingle_hashes(words, owner, width)
+                alone = n_words[owner[first]] == width
+                for code, item in zip(whole[alone].tolist(), (owner[first][alone] + part.first).tolist()):
+                    self.short.setdefault(width, {}).setdefault(code, []).append(item)
         self.ids = np.array(ids, dtype=np.int64)
         self.shingles = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.uint64)
         owner = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64)
@@ -72,11 +85,20 @@ class Items:
         a, b = np.bincount(at[: len(own)], minlength=len(keys)), np.bincount(at[len(own) :], minlength=len(keys))
         return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
+    def find_short(self, words: np.ndarray, owner: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
+        """First word of each short item in each text, by (text, item); the similarity is always 1."""
+        found: dict[tuple[int, int], tuple[float, int]] = {}
+        for width, items in self.short.items():
+            shingles, first = shingle_hashes(words, owner, width)
+            for at in np.flatnonzero(np.isin(shingles, np.array(list(items), dtype=np.uint64))).tolist():
+                text = owner[first[at]]
+                for item in items[int(shingles[at])]:
+                    found.setdefault((int(text), item), (1.0, int(first[at] - np.searchsorted(owner, text))))
+        return found
+
     def find(self, texts: pa.Array, threshold: float) -> list[list[dict]]:
         """For each text the items it holds, each with its best window."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        if not len(self.sorted):
-            return out
         for part in slices(texts, lower=True):
             words, owner, _ = word_hashes(part)
             shingles, first = shingle_hashes(words, owner, WIDTH)
@@ -90,11 +112,9 @@ class Items:
             # A window that would leave the text is cut at the text's ends.
             start = np.maximum(at - self.offset[entries], begins[texts_of[at]])
             windows = np.unique(np.stack([start, size]), axis=1)
-            if not windows.size:
-                continue
             start, size = windows
             length = np.minimum(start + size, begins[texts_of[start] + 1]) - start
-            best: dict[tuple[int, int], tuple[float, int]] = {}
+            best = self.find_short(words, owner)
             for a, n, wide, print_ in zip(start.tolist(), length.tolist(), size.tolist(), fingerprints(shingles, start, length)):
                 for item in self.within_radius(print_, wide).tolist():
                     similar, key = self.similarity(item, shingles[a : a + n]), (int(texts_of[a]), item)
@@ -105,22 +125,47 @@ class Items:
         return out
 
 
-def find_items(text: Column, benchmark: DataFrame, threshold: float = 0.8, item_id: str = "item_id", item_text: str = "text") -> Column:
-    """The benchmark items that each text holds: array of (item, first_word, similarity).
+def item_finders(benchmark: DataFrame, threshold: float, item_id: str, item_text: str) -> Iterator[Callable[[Column], Column]]:
+    """Functions from a text column to the items found in it (MATCH_TYPE), one for each block of the benchmark."""
+    items = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // BLOCK_BYTES + 1
+    kind = pa.list_(pa.struct([("item", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
+    for k in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
+        known = Items([r["id"] for r in rows], [r["text"] for r in rows])
+        yield F.arrow_udf(lambda texts, known=known: pa.array(known.find(texts, threshold), type=kind), MATCH_TYPE)
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The benchmark items that documents hold: one row (key, item_id, first_word, similarity) for each document and item.
 
     An item is held if some window of its length has a similarity of at least
-    ``threshold`` over five-word shingles, ASCII letters in lower case. Null
-    texts hold none; items without an id, or with fewer than five words, are
-    found nowhere. The benchmark is read in blocks of bounded size, all of
-    which are looked for in one pass over the texts.
+    ``threshold`` over five-word shingles, ASCII letters in lower case; one of
+    fewer words, if just these words stand in the text. Null texts hold none,
+    and items without an id or without words are found nowhere. Rows that share
+    a key are searched one by one. Other columns are ignored.
+
+    Items are looked for in blocks of BLOCK_BYTES, one block at a time, and only
+    matches are stored between blocks.
     """
-    items = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    found: list[DataFrame] = []
+    for finder in item_finders(benchmark, threshold, item_id, item_text):
+        if found:
+            found[-1] = materialize(found[-1])
+        matches = docs.select(key, F.explode(finder(F.col(text))).alias("match"))
+        found.append(matches.select(key, F.col("match.item").alias(item_id), "match.first_word", "match.similarity"))
+    return reduce(DataFrame.union, found)
 
-    def finder(rows: list) -> Column:
-        known = Items([r["id"] for r in rows], [r["text"] for r in rows])
-        kind = pa.list_(pa.struct([("item", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
-        return F.arrow_udf(lambda texts: pa.array(known.find(texts, threshold), type=kind), MATCH_TYPE)(text)
 
-    found = [finder(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()) for k in range(blocks)]
-    return F.concat(*found) if found else F.array().cast(MATCH_TYPE)
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark item of at least five words; see ``find_items``.
+
+    Shorter items, such as a plain "yes", also stand in texts that never saw
+    the benchmark. Null texts stay, and so do all columns and repeated rows.
+    """
+    words = F.regexp_count(F.col(item_text), F.lit(r"[^\x20\x09-\x0D]+"))
+    kept: list[DataFrame] = []
+    for finder in item_finders(benchmark.where(words >= WIDTH), threshold, item_id, item_text):
+        kept = [(materialize(kept[0]) if kept else docs).where(F.size(finder(F.col(text))) == 0)]
+    return kept[0]

@@ -91,9 +91,7 @@ def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
-    found = find_items(F.col("text"), _read(spark, tables_dir, "benchmark"))
-    docs = _read(spark, tables_dir, "documents").select("doc_id", F.explode(found).alias("match"))
-    return docs.select("doc_id", F.col("match.item").alias("item_id"), "match.first_word", "match.similarity")
+    return find_items(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
 
 
 def passages_seen_before(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from barlytics.llm import queries
+from barlytics.llm import decontamination, queries
 from barlytics.llm.bpe import decode, default_path, encode
 from barlytics.llm.chat import format_conversations, formatted_text, loss_text, read_turns
-from barlytics.llm.decontamination import find_items
+from barlytics.llm.decontamination import drop_leaked, find_items
 from barlytics.llm.html_text import visible_text
 from barlytics.llm.near_duplicates import near_duplicate_groups
 from barlytics.llm.quality import is_good, score_quality
@@ -192,13 +192,53 @@ def test_line_dedup_with_shared_keys_and_clashing_names(spark):
     assert [r["text"] for r in out] == [t and t.split("\n")[1] for t in texts[:6]] + [None, ""]
 
 
-def test_leaked_items_are_found_and_others_not(spark):
-    items = [(k, prose(1000 + k, 40)) for k in range(5)] + [(9, None), (10, "one two"), (None, prose(1, 40))]
+def shingle_counts(text, width):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return [tuple(words[k : k + width]) for k in range(len(words) - width + 1)]
+
+
+def items_in_windows(text, items):
+    """Ids of the items that some window of the text is similar to, trying every window."""
+    held = set()
+    for number, item in items:
+        n_words = len((item or "").split())
+        width = min(5, n_words)
+        if number is None or not n_words:
+            continue
+        wanted, shingles = Counter(shingle_counts(item, width)), shingle_counts(text, width)
+        windows = (Counter(shingles[k : k + wanted.total()]) for k in range(len(shingles)))
+        if any((w & wanted).total() >= 0.8 * (w | wanted).total() for w in windows):
+            held.add(number)
+    return held
+
+
+@pytest.mark.parametrize("block_bytes", [16_000_000, 700])
+def test_leaked_items_equal_a_search_of_every_window(spark, monkeypatch, block_bytes):
+    # Small blocks make the search take several passes.
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    items = [(k, prose(1000 + k, 80)) for k in range(6)]
+    edited = items[0][1].split()
+    edited[30] = "changed"
+    items += [(9, None), (10, "One  two"), (11, "yes"), (12, " "), (13, "a b c d"), (None, prose(1, 40))]
+    texts = [
+        f"{prose(1, 30)} {items[2][1].upper()} {prose(2, 300)}",
+        items[3][1],
+        prose(1, 400),
+        f"{prose(3, 50)} {' '.join(edited)} {items[4][1]}",
+        f"{prose(4, 9)} one\ntwo {prose(5, 9)} YES yes",
+        " ".join(items[5][1].split()[:40]),
+        *ODD,
+    ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    texts = [f"{prose(1, 30)} {items[2][1].upper()} {prose(2, 300)}", items[3][1], prose(1, 400), *ODD]
-    rows = sorted(docs(spark, texts).withColumn("found", find_items(F.col("text"), benchmark)).collect())
-    assert [[m["item"] for m in r["found"]] for r in rows] == [[2], [3], *[[]] * (1 + len(ODD))]
-    assert rows[0]["found"][0]["first_word"] == 30
+    found = find_items(docs(spark, texts), benchmark).collect()
+    want = [items_in_windows(text, items) for text in texts]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, i) for k, held in enumerate(want) for i in sorted(held)]
+    assert want[:6] == [{2}, {3}, set(), {0, 4}, {10, 11}, set()]
+    places = {(r["doc_id"], r["item_id"]): r["first_word"] for r in found}
+    assert (places[0, 2], places[3, 4], places[4, 10], places[4, 11]) == (30, 130, 9, 20)
+    kept = drop_leaked(docs(spark, texts), benchmark).collect()
+    assert sorted(r["doc_id"] for r in kept) == [k for k, held in enumerate(want) if not held & set(range(6))]
+    assert find_items(docs(spark, texts), benchmark.limit(0)).count() == 0 and drop_leaked(docs(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
 def test_repeated_passages_equal_all_substrings(spark):
