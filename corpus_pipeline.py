@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.bpe import encode
-from barlytics.llm.decontamination import find_items
+from barlytics.llm.decontamination import drop_leaked
 from barlytics.llm.near_duplicates import near_duplicate_groups
 from barlytics.llm.quality import is_good, score_quality
 from barlytics.llm.recurring_lines import drop_recurring_lines
@@ -36,8 +36,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return docs.where(F.size(find_items(F.col("text"), items)) == 0)
+    return drop_leaked(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
