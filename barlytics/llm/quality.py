@@ -90,7 +90,8 @@ def text_signals(text: Column) -> Column:
     equal an earlier line of the text; ``n_repeat_words`` words inside
     three-word sequences that the text has twice or more.
     """
-    return F.arrow_udf(_signals, SIGNAL_TYPE)(text)
+    # Spark repeats a deterministic function for every column that uses its result.
+    return F.arrow_udf(_signals, SIGNAL_TYPE).asNondeterministic()(text)
 
 
 def base_failed(s: Column) -> Column:
