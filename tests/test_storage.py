@@ -78,6 +78,18 @@ def test_a_job_that_stops_while_writing_leaves_the_last_release(spark, scratch,
     assert [r["close"] for r in read_release(spark, out, "bars", PUBLISHED_BAR_SCHEMA).collect()] == [2.0]
 
 
+def test_one_fetch_publishes_all_datasets_or_none(spark, scratch):
+    out = os.path.join(scratch, "pub")
+    schemas = {"bars": PUBLISHED_BAR_SCHEMA, "yearly": publish.YEARLY_SCHEMA, "total_return": publish.TOTAL_SCHEMA}
+    bars = [(f"2021-01-{day:02}T14:00:00Z", day) for day in range(1, 26)]
+    publish.publish_all_from_one_fetch(spark, spark.createDataFrame([payload(1, bars)], PAYLOAD_SCHEMA), out)
+    with pytest.raises(publish.NoBarsDecoded):
+        publish.publish_all_from_one_fetch(spark, spark.createDataFrame([payload(2, [], minutes=5)], PAYLOAD_SCHEMA), out)
+    assert {name: read_release(spark, out, name, schema).count() for name, schema in schemas.items()} == {"bars": 25, "yearly": 1, "total_return": 1}
+    preview = read_release(spark, out, "bars_preview", PUBLISHED_BAR_SCHEMA)
+    assert sorted(r["close"] for r in preview.collect()) == list(range(1, 21))
+
+
 def test_nothing_is_published_before_the_first_release(spark, scratch):
     spark.range(1).write.parquet(f"{new_release(scratch)}/bars")
     with pytest.raises(FileNotFoundError):

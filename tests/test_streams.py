@@ -3,6 +3,7 @@ import os
 
 from compare import differences, rows
 
+from barlytics.operators.returns import yearly_return_from_prints
 from barlytics.plans.payload_queries import MERGED_COLUMNS
 from barlytics.plans.publish import read_merged_bars
 from barlytics.sources.payloads import merge_fetches
@@ -10,7 +11,7 @@ from barlytics.sources.tables import read_table
 from barlytics.streaming.payloads import merge_payload_stream, read_rejects
 from barlytics.schema import PRINT_SCHEMA
 from barlytics.streaming import watch
-from barlytics.streaming.prints import bar_stream, close_open_bars, dedupe_print_stream
+from barlytics.streaming.prints import bar_stream, close_open_bars, dedupe_print_stream, yearly_return_stream
 
 
 def test_payload_ingest_resumes_without_loss_or_repeats(spark, data_root, scratch):
@@ -43,6 +44,15 @@ def test_print_dedupe_stream_emits_replays_once(spark, data_root, scratch):
     assert landed.count() == prints.select("tick_id").distinct().count()
 
 
+def test_yearly_returns_resume_with_prints_in_any_order(spark, data_root, scratch):
+    prints = read_table(spark, os.path.join(data_root, "sf0.001"), "ticks")
+    landing, out = os.path.join(scratch, "prints"), os.path.join(scratch, "yearly")
+    for k, part in enumerate(prints.randomSplit([0.5, 0.5], seed=5)):
+        part.write.parquet(f"{landing}/{k}")
+        yearly_return_stream(spark, f"{landing}/*", out, f"{scratch}/checkpoint").awaitTermination()
+    assert not differences(rows(spark.read.parquet(out).toPandas()), rows(yearly_return_from_prints(prints).toPandas()))
+
+
 def test_every_print_is_in_a_bar_or_set_aside(spark, scratch):
     # Made-up prints, one file per batch in order of arrival; the job stops after two files and resumes.
     times = [("10:05", "10:05"), ("10:10", "11:05"), ("11:00", "11:00"), ("11:59", "12:10"), ("10:20", "12:11"), ("15:00", "15:00"), ("19:00", "19:00")]
