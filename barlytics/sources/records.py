@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from barlytics.sources.storage import read_parquet, try_read_parquet
 # From the narrowest to the widest.
 TYPES = ("bigint", "double", "string")
 POSITION = T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("bar_index", T.IntegerType())])
+VALUE_SCHEMA = pa.schema([("payload_id", pa.int64()), ("bar_index", pa.int32()), ("values", pa.map_(pa.string(), pa.string()))])
+ELEMENTS_PER_BATCH = 2000
 COLUMN_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("field", "column", "data_type")])
 
 
@@ -42,11 +45,29 @@ def written(value: object) -> str:
     return value if isinstance(value, str) else nested(value)
 
 
-def written_values(bodies: pa.Array) -> pa.Array:
-    """For each body, the values of its elements by key; nulls are left out."""
+def written_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each element of each body, its position and its values by key; nulls are left out.
+
+    Parsed values take many times the room of the text, so one body is read at a
+    time and its elements are handed on as soon as there are enough for a batch.
+    """
     read = json.JSONDecoder(parse_float=Number, parse_int=Number).decode
-    rows = [[[(k, written(v)) for k, v in e.items() if v is not None] if isinstance(e, dict) else [] for e in read(body)] for body in bodies.to_pylist()]
-    return pa.array(rows, type=pa.list_(pa.map_(pa.string(), pa.string())))
+    elements: list[tuple] = []
+
+    def handed_on() -> pa.RecordBatch:
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*elements), VALUE_SCHEMA)]
+        elements.clear()
+        return pa.RecordBatch.from_arrays(columns, schema=VALUE_SCHEMA)
+
+    for batch in batches:
+        for payload_id, body in zip(batch["payload_id"], batch["body"]):
+            number = payload_id.as_py()
+            for k, e in enumerate(read(body.as_py())):
+                elements.append((number, k, [(key, written(v)) for key, v in e.items() if v is not None] if isinstance(e, dict) else []))
+                if len(elements) == ELEMENTS_PER_BATCH:
+                    yield handed_on()
+    if elements:
+        yield handed_on()
 
 
 def _columns(spark: SparkSession, path: str) -> dict[str, tuple[str, str]]:
@@ -83,8 +104,7 @@ def add_records(payloads: DataFrame, path: str) -> None:
     # Columns come first: one without records does no harm, records without their column would be lost.
     spark.createDataFrame(rows, COLUMN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/columns")
     # Spark's own JSON functions drop the last zero of 1.50.
-    elements = F.arrow_udf(written_values, "array<map<string,string>>")("body")
-    values = good_payloads(payloads).select("payload_id", F.posexplode(elements).alias("bar_index", "values"))
+    values = good_payloads(payloads).select("payload_id", "body").mapInArrow(written_values, "payload_id bigint, bar_index int, values map<string,string>")
     columns = [F.try_element_at("values", F.lit(field)).alias(known[field][0]) for field, _ in found]
     values.select("payload_id", "bar_index", *columns).write.mode("append").parquet(f"{path}/records")
 

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from barlytics.schema import PAYLOAD_SCHEMA
 from barlytics.sources.history import bar_history, bars_as_of
-from barlytics.sources.records import add_records, long_form, read_records
+from barlytics.sources.records import add_records, long_form, read_records, written_values
 
 T0 = dt.datetime(2024, 1, 2)
 
@@ -32,6 +35,25 @@ def test_a_new_field_becomes_a_column_and_older_records_still_read(spark, scratc
     assert texts == {1: "10", 4: "1.50", 5: "1.70?"}
 
 
+def test_memory_does_not_grow_with_the_number_of_responses():
+    # Made-up responses of 700 records each.
+    body = "[" + ",".join(f'{{"date": "d{k}", "close": {k}.50, "note": null}}' for k in range(700)) + "]"
+
+    def peak(responses):
+        batch = pa.RecordBatch.from_pydict({"payload_id": range(responses), "body": [body] * responses})
+        tracemalloc.start()
+        seen = 0
+        for out in written_values(iter([batch])):
+            assert out["bar_index"][0].as_py() == seen % 700 and out["values"][0].as_py() == [("date", f"d{seen % 700}"), ("close", f"{seen % 700}.50")]
+            seen += len(out)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert seen == 700 * responses
+        return most
+
+    assert peak(80) < 1.5 * peak(8)
+
+
 def test_any_past_state_can_be_read(spark):
     # Made-up fetches: some share their request time, some lack a bar or repeat it.
     r = random.Random(2)
