@@ -34,10 +34,10 @@ from barlytics.operators.returns import total_return, yearly_return
 from barlytics.schema import BAR_SCHEMA, CALENDAR_SCHEMA, PRICE_FIELDS, with_fields
 from barlytics.sources.bars import canonical_bars, current_bars, normalize_landed_bars
 from barlytics.sources.history import HISTORY_SCHEMA, bar_history
-from barlytics.sources.payloads import check_payloads, decode_elements, decode_latest_checked, merge_fetches, rejected_payloads
+from barlytics.sources.payloads import check_payloads, decode_elements, decode_latest_checked, fetched_bars, latest_versions, merge_fetches, rejected_payloads
 from barlytics.sources.price_feed import Response, fetch_responses, land_responses
 from barlytics.sources.releases import new_release, publish_release
-from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet
+from barlytics.sources.storage import merge_into_partitioned, overwrite_parquet, read_parquet, try_read_parquet
 from barlytics.workspace import materialize
 
 PARTITIONS = ("year", "month")
@@ -74,6 +74,11 @@ MERGED_BAR_SCHEMA = T.StructType(
         *CALENDAR_SCHEMA.fields,
     ]
 )
+# Bars of single responses that wait to be merged, and the files of them that were.
+FETCHED_BAR_SCHEMA = with_fields(
+    BAR_SCHEMA, T.StructField("payload_id", T.LongType()), T.StructField("requested_at", T.TimestampType())
+)
+MERGED_FILE_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 CALENDAR_BAR_SCHEMA = with_fields(BAR_SCHEMA, *CALENDAR_SCHEMA.fields)
 LANDED_CALENDAR_SCHEMA = with_fields(
     BAR_SCHEMA, T.StructField("fetched_at", T.TimestampType()), *CALENDAR_SCHEMA.fields
@@ -238,14 +243,51 @@ def merge_payloads_into(spark: SparkSession, payloads: DataFrame, table: str) ->
     changed bar are rewritten. Returns the rewritten partitions (none when
     the payloads were merged before).
     """
-    return merge_into_partitioned(
-        spark, merged_updates(payloads), table, MERGED_BAR_SCHEMA, ("symbol", "ts"), merge_order(), PARTITIONS
-    )
+    return _merge_updates(spark, merged_updates(payloads), table)
+
+
+def _merge_updates(spark: SparkSession, updates: DataFrame, table: str) -> list[tuple]:
+    return merge_into_partitioned(spark, updates, table, MERGED_BAR_SCHEMA, ("symbol", "ts"), merge_order(), PARTITIONS)
+
+
+def land_bars(payloads: DataFrame, table: str) -> None:
+    """Put the bars of 120-minute fetches, all known to be good, next to the bar table at ``table``, to be merged later.
+
+    ``read_merged_bars`` sees them at once. Landing a response twice changes nothing.
+    """
+    fetched_bars(payloads, "120min", checked=True).select(*FETCHED_BAR_SCHEMA.names).write.mode("append").parquet(f"{table}_landed")
+
+
+def _waiting_bars(spark: SparkSession, table: str) -> DataFrame | None:
+    """Landed bars that are not merged yet, with the ``file`` that holds them; None if no bars ever landed."""
+    landed = try_read_parquet(spark, f"{table}_landed", FETCHED_BAR_SCHEMA)
+    if landed is None:
+        return None
+    waiting, merged = landed.withColumn("file", F.col("_metadata.file_name")), try_read_parquet(spark, f"{table}_merged", MERGED_FILE_SCHEMA)
+    return waiting if merged is None else waiting.join(F.broadcast(merged), "file", "left_anti")
+
+
+def merge_landed_bars(spark: SparkSession, table: str) -> None:
+    """Merge all landed bars that still wait into the stored bar table at ``table``.
+
+    Their files are noted after the merge. If the job stops in between, they are
+    merged once more, which changes nothing.
+    """
+    waiting = _waiting_bars(spark, table)
+    if waiting is not None:
+        _merge_updates(spark, add_calendar_columns(latest_versions(waiting.drop("file"))), table)
+        waiting.select("file").distinct().coalesce(1).write.mode("append").parquet(f"{table}_merged")
 
 
 def read_merged_bars(spark: SparkSession, table: str) -> DataFrame:
-    """The stored bar table with its declared schema."""
-    return read_parquet(spark, table, MERGED_BAR_SCHEMA)
+    """The bar table with its declared schema, landed bars that wait to be merged included."""
+    waiting = _waiting_bars(spark, table)
+    if waiting is None or waiting.isEmpty():
+        return read_parquet(spark, table, MERGED_BAR_SCHEMA)
+    versions, stored = waiting.select(*FETCHED_BAR_SCHEMA.names), try_read_parquet(spark, table, MERGED_BAR_SCHEMA)
+    if stored is not None:
+        versions = versions.unionByName(stored.select(*FETCHED_BAR_SCHEMA.names))
+    return add_calendar_columns(latest_versions(versions)).select(*MERGED_BAR_SCHEMA.names)
 
 
 def write_landed_partitioned(spark: SparkSession, landed: DataFrame, path: str) -> Published:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from barlytics.plans.payload_queries import MERGED_COLUMNS
 from barlytics.plans.print_queries import DISTINCT_PRINTS_SQL
-from barlytics.plans.publish import read_merged_bars
+from barlytics.plans.publish import merge_landed_bars, read_merged_bars
 from barlytics.workspace import run_folder
 from barlytics.schema import PRINT_SCHEMA
 from barlytics.sources.tables import read_table
@@ -73,6 +73,7 @@ def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _source(tables_dir, "price_payloads"), f"{run}/bars", run, f"{run}/checkpoint"
     )
     _run(q)
+    merge_landed_bars(spark, f"{run}/bars")
     return read_merged_bars(spark, f"{run}/bars").select(*MERGED_COLUMNS)
 
 
@@ -83,6 +84,7 @@ def resume_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _source(tables_dir, "price_payloads"), f"{run}/bars", run, f"{run}/checkpoint", max_files_per_trigger=1
     )
     _run(q)
+    merge_landed_bars(spark, f"{run}/bars")
     return read_merged_bars(spark, f"{run}/bars").select(*MERGED_COLUMNS)
 
 

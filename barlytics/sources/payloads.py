@@ -183,16 +183,17 @@ def _timed_elements(body: Column) -> Column:
     return F.array_sort(F.filter(indexed, lambda x: x["ts"].isNotNull()))
 
 
-def fetched_bars(payloads: DataFrame, resample_freq: str = "120min") -> DataFrame:
+def fetched_bars(payloads: DataFrame, resample_freq: str = "120min", checked: bool = False) -> DataFrame:
     """The bars of every good response of one bar width, one row per response and bar time.
 
     Columns: ``symbol, ts``, the five price fields, ``payload_id, requested_at,
     bar_index``. A response that repeats a bar inside itself is resolved without
     a shuffle: its elements are sorted by ``(ts, position)`` inside the row that
     holds the body, and an element is kept only when the next one has another
-    time.
+    time. ``checked`` says that all of ``payloads`` are known to be good.
     """
-    sorted_rows = good_payloads(payloads, resample_freq).select(
+    good = payloads.where(F.col("resample_freq") == resample_freq) if checked else good_payloads(payloads, resample_freq)
+    sorted_rows = good.select(
         normalize_symbol("symbol").alias("symbol"), "payload_id", "requested_at", _timed_elements(F.col("body")).alias("_t")
     )
     exploded = sorted_rows.select("symbol", "payload_id", "requested_at", "_t", F.posexplode("_t").alias("_p", "e"))
@@ -213,8 +214,13 @@ def merge_fetches(payloads: DataFrame, resample_freq: str = "120min") -> DataFra
     fetches of a bar before anything is shuffled: the number of versions of a
     bar grows with the number of fetches, the shuffle does not.
     """
-    bars = fetched_bars(payloads, resample_freq).withColumn("_order", _payload_order())
-    return bars.groupBy("symbol", "ts").agg(*[F.max_by(f, "_order").alias(f) for f in (*PRICE_FIELDS, "payload_id", "requested_at", "bar_index")])
+    return latest_versions(fetched_bars(payloads, resample_freq))
+
+
+def latest_versions(bars: DataFrame) -> DataFrame:
+    """Per ``(symbol, ts)``, the bar of the latest request, with all its columns."""
+    values = [c for c in bars.columns if c not in ("symbol", "ts")]
+    return bars.withColumn("_order", _payload_order()).groupBy("symbol", "ts").agg(*[F.max_by(c, "_order").alias(c) for c in values])
 
 
 def infer_element_schema(payloads: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from compare import differences, rows
 
 from barlytics.operators.returns import yearly_return_from_prints
 from barlytics.plans.payload_queries import MERGED_COLUMNS
-from barlytics.plans.publish import read_merged_bars
+from barlytics.plans.publish import MERGED_BAR_SCHEMA, merge_landed_bars, read_merged_bars
 from barlytics.sources.payloads import merge_fetches
 from barlytics.sources.tables import read_table
 from barlytics.streaming.payloads import merge_payload_stream, read_rejects
-from barlytics.schema import PRINT_SCHEMA
+from barlytics.schema import PAYLOAD_SCHEMA, PRINT_SCHEMA
 from barlytics.streaming import watch
 from barlytics.streaming.prints import bar_stream, close_open_bars, dedupe_print_stream, yearly_return_stream
 
@@ -31,6 +31,26 @@ def test_payload_ingest_resumes_without_loss_or_repeats(spark, data_root, scratc
     assert rejects.count() == rejects.select("payload_id").distinct().count()
 
 
+def test_not_every_batch_rewrites_the_bar_table(spark, scratch):
+    # Made-up responses, one file each; all bring the same bar, and the second was requested last.
+    for k, hour in enumerate([1, 9, 5, 3]):
+        body = f'[{{"date": "2024-01-02T10:00:00Z", "close": {k}}}, {{"date": "2024-02-0{k + 1}T10:00:00Z", "close": {k}}}]'
+        row = (k, "AAA", dt.datetime(2024, 3, 1, hour), "2016-12-31", "120min", "", 1, 200, body)
+        spark.createDataFrame([row], PAYLOAD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{k}")
+    table = f"{scratch}/run/bars"
+    merge_payload_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/run", f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
+
+    def bars(rows):
+        return sorted((r["ts"].month, r["ts"].day, r["close"]) for r in rows.collect())
+
+    want = [(1, 2, 1.0), *[(2, k + 1, float(k)) for k in range(4)]]
+    assert spark.read.schema(MERGED_BAR_SCHEMA).parquet(table).count() == 2
+    assert bars(read_merged_bars(spark, table)) == want
+    for _ in range(2):
+        merge_landed_bars(spark, table)
+        assert bars(spark.read.schema(MERGED_BAR_SCHEMA).parquet(table)) == bars(read_merged_bars(spark, table)) == want
+
+
 def test_print_dedupe_stream_emits_replays_once(spark, data_root, scratch):
     prints = read_table(spark, os.path.join(data_root, "sf0.001"), "ticks")
     landing = os.path.join(scratch, "prints")
